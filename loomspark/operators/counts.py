@@ -22,13 +22,19 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return number_within(df, keys, order, out_col)
 
 
-def equi_join_size(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """Row count of ``left JOIN right ON left_key = right_key`` without building the pairs.
+def key_count_totals(left: DataFrame, left_key: str, right: DataFrame,
+                     right_key: str) -> DataFrame:
+    """One row: ``left_rows``, ``right_rows`` and ``joined_rows``, the size of
+    ``left JOIN right ON left_key = right_key``, without building the pairs.
 
-    Both sides are counted per key first (map-side combined), so the product
-    is summed over one row per key instead of materialising every pair.
+    Both sides are counted per key in one grouped pass over their union; the
+    join size is the sum over non-null keys of the product of the counts.
     """
-    lc = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(F.col(right_key).alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
-    return lc.join(rc, "_k", "inner").agg(
-        F.coalesce(F.sum(F.col("_l") * F.col("_r")), F.lit(0)).cast("bigint").alias("joined_rows"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sides = left.select(F.col(left_key).alias("_k"), one.alias("_l"), zero.alias("_r")) \
+        .unionByName(right.select(F.col(right_key).alias("_k"), zero.alias("_l"), one.alias("_r")))
+    per_key = sides.groupBy("_k").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    joined = F.when(F.col("_k").isNotNull(), F.col("_l") * F.col("_r")).otherwise(zero)
+    return per_key.agg(F.coalesce(F.sum("_l"), zero).alias("left_rows"),
+                       F.coalesce(F.sum("_r"), zero).alias("right_rows"),
+                       F.coalesce(F.sum(joined), zero).alias("joined_rows"))
