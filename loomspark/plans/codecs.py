@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomspark.functions import json_codec as J
+from loomspark.plans import decoded_sql as D
 from loomspark.plans import inputs as I
 
 
@@ -55,3 +56,44 @@ def read_keyed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = I.decoded(spark, tables_dir, I.EVENT_TOPIC, keep_key=True)
     return d.select("key", "accountID", "eventTime", "eventTypeID",
                     "partition_id", "log_offset", "log_time")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+DECODE_ACCOUNTS_STRICT_SQL = D.with_ctes(D.ACCOUNTS) + "SELECT * FROM accounts"
+DECODE_SUBSCRIPTIONS_STRICT_SQL = D.with_ctes(D.SUBSCRIPTIONS) + "SELECT * FROM subscriptions"
+DECODE_EVENT_TYPES_STRICT_SQL = D.with_ctes(D.EVENT_TYPES) + "SELECT * FROM event_types"
+DECODE_EVENTS_STRICT_SQL = D.with_ctes(D.EVENTS) + "SELECT * FROM events_decoded"
+READ_KEYED_EVENTS_SQL = D.with_ctes(D.EVENTS) + """
+SELECT CAST(accountID AS VARCHAR) AS key, accountID, eventTime, eventTypeID, partition_id, log_offset,
+       log_time FROM events_decoded"""
+ENCODE_ACCOUNTS_SQL = (D.with_ctes(D.ACCOUNTS) + "SELECT partition_id, log_offset, "
+                       f"CAST(id AS VARCHAR) AS key, {D.ACCOUNT_JSON} AS value FROM accounts")
+ENCODE_SUBSCRIPTIONS_SQL = (D.with_ctes(D.SUBSCRIPTIONS) + "SELECT partition_id, log_offset, "
+                            f"CAST(id AS VARCHAR) AS key, {D.SUBSCRIPTION_JSON} AS value "
+                            "FROM subscriptions")
+DECODE_ENRICHED_LENIENT_SQL = D.with_ctes(D.ENRICHED_EVENTS) + """
+SELECT key, partition_id, log_offset, value->>'$.channel' AS channel,
+       CAST(epoch_ms(CAST(json_extract(value, '$.dateOfBirth') AS BIGINT)) AS DATE) AS dateOfBirth,
+       CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country,
+       epoch_ms(CAST(json_extract(value, '$.eventTime') AS BIGINT)) AS eventTime,
+       value->>'$.eventTypeName' AS eventTypeName,
+       CAST(json_extract(value, '$.subscriptionID') AS INT) AS subscriptionID,
+       CAST(json_extract(value, '$.accountID') AS INT) AS accountID, value->>'$.product' AS product,
+       CAST(epoch_ms(CAST(json_extract(value, '$.subscriptionStartDate') AS BIGINT)) AS DATE)
+         AS subscriptionStartDate,
+       CAST(epoch_ms(CAST(json_extract(value, '$.subscriptionEndDate') AS BIGINT)) AS DATE)
+         AS subscriptionEndDate,
+       CAST(json_extract(value, '$.mrr') AS INT) AS mrr,
+       CAST(json_extract(value, '$.quantity') AS INT) AS quantity,
+       CAST(json_extract(value, '$.units') AS INT) AS units,
+       CAST(json_extract(value, '$.billPeriodMonths') AS INT) AS billPeriodMonths
+FROM enriched_decoded"""
+REKEY_SUBSCRIPTIONS_SQL = (D.with_ctes(D.SUBSCRIPTIONS) + "SELECT CAST(accountID AS VARCHAR) AS key, "
+                           f"{D.SUBSCRIPTION_JSON} AS value FROM subscriptions")
+INGEST_ACCOUNTS_SQL = D.with_ctes(D.ACCOUNTS) + """
+SELECT id, channel, dateOfBirth, country, CAST(year(dateOfBirth) AS INT) AS year FROM accounts"""
+INGEST_SUBSCRIPTIONS_SQL = D.with_ctes(D.SUBSCRIPTIONS) + """
+SELECT id, accountID, product, startDate, endDate, mrr, quantity, units, billPeriodMonths,
+       CAST(year(startDate) AS INT) AS year, CAST(month(startDate) AS INT) AS month FROM subscriptions"""
+TOPIC_VALUES_SQL = "SELECT value FROM account_topic"

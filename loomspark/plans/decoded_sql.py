@@ -92,6 +92,23 @@ ENRICHED_EVENTS = f"""enriched_decoded AS (
     AND coalesce(json_type(value, '$.units'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL'))"""
 
 
+def _json_ms_date(c: str) -> str:
+    return f"epoch_ms(CAST({c} AS TIMESTAMP))"
+
+
+def _json_text(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN json('{{\"waived\":true}}') ELSE to_json({c}) END"
+
+
+# Canonical compact JSON of a record, in DuckDB, from the decoded columns.
+ACCOUNT_JSON = (f"json_object('id', id, 'channel', channel, 'dateOfBirth', "
+                f"{_json_ms_date('dateOfBirth')}, 'country', {_json_text('country')})")
+SUBSCRIPTION_JSON = (f"json_object('id', id, 'accountID', accountID, 'product', product, "
+                     f"'startDate', {_json_ms_date('startDate')}, 'endDate', "
+                     f"{_json_ms_date('endDate')}, 'mrr', mrr, 'quantity', quantity, "
+                     f"'units', units, 'billPeriodMonths', billPeriodMonths)")
+
+
 def with_ctes(*fragments: str) -> str:
     return "WITH " + ",\n".join(fragments) + "\n"
 

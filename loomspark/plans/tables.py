@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
+from loomspark.plans import decoded_sql as D
 from loomspark.plans import inputs as I
 
 
@@ -44,3 +45,17 @@ def scan_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole current-subscriptions table as the list route returns it."""
     t = latest_subscriptions(spark, tables_dir)
     return t.select("id", J.encode_json(J.SUBSCRIPTION).alias("body"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_ACCOUNTS_SQL = D.with_ctes(*D.ALL_TABLES) + "SELECT * FROM cur_accounts"
+LATEST_SUBSCRIPTIONS_SQL = D.with_ctes(*D.ALL_TABLES) + "SELECT * FROM cur_subscriptions"
+LATEST_EVENT_TYPES_SQL = D.with_ctes(*D.ALL_TABLES) + "SELECT * FROM cur_types"
+LATEST_SUBSCRIPTION_PER_ACCOUNT_SQL = D.with_ctes(*D.ALL_TABLES) + "SELECT * FROM sub_per_account"
+REKEY_CHANGELOG_SQL = D.with_ctes(D.SUBSCRIPTIONS) + """
+SELECT CAST(accountID AS VARCHAR) AS key, id, accountID, product, startDate, endDate, mrr, quantity,
+       units, billPeriodMonths, partition_id, log_offset, log_time FROM subscriptions"""
+SCAN_ACCOUNTS_SQL = D.with_ctes(*D.ALL_TABLES) + f"SELECT id, {D.ACCOUNT_JSON} AS body FROM cur_accounts"
+SCAN_SUBSCRIPTIONS_SQL = (D.with_ctes(*D.ALL_TABLES)
+                          + f"SELECT id, {D.SUBSCRIPTION_JSON} AS body FROM cur_subscriptions")

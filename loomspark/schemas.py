@@ -6,11 +6,15 @@ JSON fields the application writes and of the columns its jobs return.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 # Shape of a keyed topic as read from a message log (or its file landing).
 TOPIC_DDL = "key string, value string, partition_id int, log_offset bigint, log_time timestamp"
-TOPIC_SCHEMA = StructType.fromDDL(TOPIC_DDL)
+TOPIC_SCHEMA = StructType([
+    StructField("key", StringType()), StructField("value", StringType()),
+    StructField("partition_id", IntegerType()), StructField("log_offset", LongType()),
+    StructField("log_time", TimestampType())])
 
 # Shape of the CSV backfill table: one row per line of a headerless file.
 CSV_LINES_DDL = "feed string, file_name string, line_no bigint, line string"
