@@ -1,9 +1,10 @@
 """JSON record codecs as column expressions.
 
-Decoding parses each value once into a VARIANT and checks every field's JSON
-type, so that a string where a number belongs (``"5"``), a decimal (``5.0``),
-an out-of-range integer or a missing required field is caught rather than
-silently coerced.  Optional fields accept three "no value" forms: the field is
+Decoding parses each value once.  Integer fields are read natively, so a
+string where a number belongs (``"5"``), a decimal (``5.0``) or an
+out-of-range integer reads as null and the record is invalid; text and
+optional fields are read as VARIANT and their JSON type is checked, so a
+number where text belongs is caught rather than silently turned into text.  Optional fields accept three "no value" forms: the field is
 absent, JSON ``null``, or -- for text fields such as ``country`` -- the marker
 object ``{"waived":true}``.
 
@@ -66,96 +67,111 @@ ENRICHED_EVENT = RecordSpec("enriched event", (
     ("subscriptionEndDate", DATE), ("mrr", OPT_INT), ("quantity", OPT_INT),
     ("units", OPT_INT), ("billPeriodMonths", INT)))
 
-_VARIANT = "_parsed_value"
+_PARSED = "_parsed_value"
 
+# How each kind is read by the single JSON parse: integers and epoch
+# milliseconds natively (a string, decimal or out-of-range number reads as
+# null), text and optional fields as VARIANT so their JSON type can be checked.
+_WIRE_TYPE = {INT: "int", STRING: "variant", DATE: "bigint", TIMESTAMP: "bigint",
+              OPT_INT: "variant", OPT_TEXT: "variant"}
 
-def _get(field: str, as_type: str | None = None) -> Column:
-    if as_type is None:
-        return F.expr(f"variant_get({_VARIANT}, '$.{field}')")
-    return F.expr(f"try_variant_get({_VARIANT}, '$.{field}', '{as_type}')")
 
-
-def _json_type(field: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$.{field}'))")
+def wire_schema(spec: RecordSpec) -> str:
+    return ", ".join(f"`{f}` {_WIRE_TYPE[k]}" for f, k in spec.fields)
 
 
 def _field_value_and_check(field: str, kind: str) -> tuple[Column, Column]:
-    jtype = _json_type(field)
-    absent_or_null = _get(field).isNull() | (jtype == F.lit("VOID"))
+    raw = F.col(f"{_PARSED}.`{field}`")
     if kind == INT:
-        value = _get(field, "int")
-        return value, (jtype == F.lit("BIGINT")) & value.isNotNull()
-    if kind == STRING:
-        return _get(field, "string"), jtype == F.lit("STRING")
+        return raw, raw.isNotNull()
     if kind in (DATE, TIMESTAMP):
-        ms = _get(field, "bigint")
-        value = T.millis_to_utc_date(ms) if kind == DATE else T.millis_to_timestamp(ms)
-        return value, jtype == F.lit("BIGINT")
+        value = T.millis_to_utc_date(raw) if kind == DATE else T.millis_to_timestamp(raw)
+        return value, raw.isNotNull()
+    jtype = F.expr(f"schema_of_variant({_PARSED}.`{field}`)")
+    absent_or_null = raw.isNull() | (jtype == F.lit("VOID"))
+    if kind == STRING:
+        is_text = jtype == F.lit("STRING")
+        return F.when(is_text, raw.cast("string")), is_text
     if kind == OPT_INT:
-        value = _get(field, "int")
-        ok = absent_or_null | ((jtype == F.lit("BIGINT")) & value.isNotNull())
-        return F.when(jtype == F.lit("BIGINT"), value), ok
+        is_int = jtype == F.lit("BIGINT")
+        value = F.when(is_int, raw.try_cast("int"))
+        return value, absent_or_null | (is_int & value.isNotNull())
     if kind == OPT_TEXT:
         waived = (jtype == F.lit("OBJECT<waived: BOOLEAN>")) & F.coalesce(
-            F.expr(f"try_variant_get({_VARIANT}, '$.{field}.waived', 'boolean')"), F.lit(False))
+            F.expr(f"try_variant_get({_PARSED}.`{field}`, '$.waived', 'boolean')"), F.lit(False))
         is_text = jtype == F.lit("STRING")
-        return F.when(is_text, _get(field, "string")), absent_or_null | waived | is_text
+        return F.when(is_text, raw.cast("string")), absent_or_null | waived | is_text
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _parse(df: DataFrame, spec: RecordSpec, value_col: str) -> tuple[DataFrame, Column, list[Column]]:
+    """Parse once; return the parsed frame, the validity condition and the field values."""
+    parsed = df.withColumn(_PARSED, F.from_json(F.col(value_col), wire_schema(spec)))
+    values, checks = [], []
+    for field, kind in spec.fields:
+        v, ok = _field_value_and_check(field, kind)
+        values.append(v.cast(_SPARK_TYPE[kind]).alias(field))
+        checks.append(F.coalesce(ok, F.lit(False)))
+    valid = F.col(value_col).isNotNull() & F.col(_PARSED).isNotNull()
+    for c in checks:
+        valid = valid & c
+    return parsed, F.coalesce(valid, F.lit(False)), values
+
+
 def with_decoded(df: DataFrame, spec: RecordSpec, value_col: str = "value",
                  valid_col: str = "_valid") -> DataFrame:
     """Add the typed fields of ``spec`` and a non-null boolean validity column.
 
-    The value is parsed once; invalid JSON, a non-object, a duplicate key,
-    a missing required field or a field of the wrong JSON type all make the
-    record invalid.
+    The value is parsed once.  Invalid JSON, a non-object, a missing required
+    field or a field of the wrong JSON type make the record invalid.
     """
-    parsed = df.withColumn(_VARIANT, F.expr(f"try_parse_json({value_col})"))
+    parsed, valid, values = _parse(df, spec, value_col)
+    kept = [c for c in df.columns if c not in spec.columns and c != valid_col]
+    return parsed.select(*[F.col(c) for c in kept], *values, valid.alias(valid_col))
+
+
+def _records(df: DataFrame, spec: RecordSpec, value_col: str) -> DataFrame:
+    """Parsed records with their typed fields and a ``_valid`` column.
+
+    The parse result is emitted through a generator: filters on decoded
+    fields (including those a join infers) cannot be pushed below it, so each
+    value is parsed exactly once instead of once per pushed-down predicate.
+    Field conversions and checks are separate small projections above it.
+    """
+    kept = [c for c in df.columns if c != value_col and c not in spec.columns]
+    parsed = F.struct(F.from_json(F.col(value_col), wire_schema(spec)).alias(_PARSED),
+                      F.col(value_col).isNotNull().alias("_has_value"))
+    unpacked = df.select(*[F.col(c) for c in kept], F.inline(F.array(parsed)))
     values, checks = [], []
     for field, kind in spec.fields:
         v, ok = _field_value_and_check(field, kind)
         values.append(v.cast(_SPARK_TYPE[kind]).alias(field))
         checks.append(F.coalesce(ok, F.lit(False)))
-    valid = checks[0]
-    for c in checks[1:]:
+    valid = F.col("_has_value") & F.col(_PARSED).isNotNull()
+    for c in checks:
         valid = valid & c
-    valid = F.col(_VARIANT).isNotNull() & valid
-    kept = [c for c in df.columns if c not in spec.columns and c != valid_col]
-    return parsed.select(*[F.col(c) for c in kept], *values,
-                         F.coalesce(valid, F.lit(False)).alias(valid_col))
+    return unpacked.select(*values, *[F.col(c) for c in kept],
+                           F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
-def fail_on_invalid(df: DataFrame, spec: RecordSpec, valid_col: str = "_valid",
-                    where: list[str] | None = None) -> DataFrame:
-    """Keep every row, failing the job on the first row that is not valid.
+def decode_strict(df: DataFrame, spec: RecordSpec, value_col: str = "value") -> DataFrame:
+    """Typed records; the job fails on the first invalid value.
 
     The check is a filter that is true or raises, so column pruning cannot
-    drop it.  ``where`` names columns quoted in the error message.
+    drop it.
     """
-    where = where or []
+    where = [c for c in ("partition_id", "log_offset") if c in df.columns]
     parts = [F.lit(f"invalid {spec.name} record")]
     for c in where:
         parts += [F.lit(f" {c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))]
-    check = F.when(F.col(valid_col), F.lit(True)).otherwise(
+    check = F.when(F.col("_valid"), F.lit(True)).otherwise(
         F.raise_error(F.concat(*parts)).cast("boolean"))
-    return df.filter(check).drop(valid_col)
-
-
-def decode_strict(df: DataFrame, spec: RecordSpec, value_col: str = "value") -> DataFrame:
-    """Typed records; the job fails on any invalid value."""
-    where = [c for c in ("partition_id", "log_offset") if c in df.columns]
-    kept = [c for c in df.columns if c != value_col]
-    out = fail_on_invalid(with_decoded(df, spec, value_col), spec, where=where)
-    return out.select(*spec.columns, *[c for c in kept if c not in spec.columns])
+    return _records(df, spec, value_col).filter(check).drop("_valid")
 
 
 def decode_lenient(df: DataFrame, spec: RecordSpec, value_col: str = "value") -> DataFrame:
     """Typed records; invalid values are skipped without failing."""
-    kept = [c for c in df.columns if c != value_col]
-    out = with_decoded(df, spec, value_col)
-    return out.filter(F.col("_valid")).select(
-        *spec.columns, *[c for c in kept if c not in spec.columns])
+    return _records(df, spec, value_col).filter(F.col("_valid")).drop("_valid")
 
 
 def encode_json(spec: RecordSpec, columns: dict[str, Column] | None = None) -> Column:

@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 from loomspark.schemas import TOPIC_SCHEMA
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    JSON decoding is CPU-bound; a small input stored as one row group would
+    otherwise be decoded by one task.  Large inputs already have many splits
+    and are returned unchanged (no shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic stored as Parquet in the topic column shape."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, *,

@@ -34,7 +34,7 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and \
             not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loomspark-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loomspark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
