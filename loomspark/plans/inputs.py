@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomspark.functions import json_codec as J
 from loomspark.schemas import CSV_LINES_DDL, LOOKUP_REQUESTS_DDL
-from loomspark.sources.topics import read_topic
+from loomspark.sources import fs
+from loomspark.sources.topics import read_topic, read_topic_stream
 
 ACCOUNT_TOPIC = "account_topic"
 SUBSCRIPTION_TOPIC = "subscription_topic"
@@ -34,6 +35,18 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_topic(spark, table_path(tables_dir, name))
 
 
+def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic table read in place as a stream from its first record.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    one file is picked out of ``tables_dir`` by name.
+    """
+    path = table_path(tables_dir, name)
+    if fs.is_dir(spark, path):
+        return read_topic_stream(spark, path)
+    return read_topic_stream(spark, tables_dir, file_glob=f"{name}.parquet")
+
+
 def decoded(spark: SparkSession, tables_dir: str, name: str, *, keep_key: bool = False,
             strict: bool = True) -> DataFrame:
     """Typed records of a topic with their log position; strict decoding fails

@@ -53,16 +53,20 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, *,
 
 
 def read_topic_stream(spark: SparkSession, landing_path: str, *,
-                      max_files_per_batch: int | None = None) -> DataFrame:
+                      max_files_per_batch: int | None = None,
+                      file_glob: str | None = None) -> DataFrame:
     """Stream a topic landing folder from its first file.
 
     Files are taken oldest first; ``max_files_per_batch`` bounds each
     micro-batch (with files of at most N records, a batch holds at most
-    ``N * max_files_per_batch`` records).
+    ``N * max_files_per_batch`` records).  ``file_glob`` selects which files
+    of the folder belong to the topic.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(landing_path)
 
 
@@ -82,3 +86,39 @@ def land_topic(df: DataFrame, landing_path: str, *, records_per_file: int | None
         out = out.option("maxRecordsPerFile", str(records_per_file))
     out.parquet(landing_path)
 
+
+
+def topic_records(df: DataFrame, key: str, value) -> DataFrame:
+    """Rows as topic records: ``key`` (decimal text of a key column) and a
+    JSON ``value`` column expression; log-position columns, if present, are kept."""
+    positions = [c for c in ("partition_id", "log_offset", "log_time") if c in df.columns]
+    return df.select(F.col(key).cast("string").alias("key"), value.alias("value"), *positions)
+
+
+def write_topic(records: DataFrame, target: str, *, fmt: str = "parquet",
+                servers: str | None = None) -> None:
+    """Append topic records to a Parquet topic folder, or to a broker topic
+    (``fmt="kafka"``, ``target`` the topic name, needs the Kafka connector)."""
+    if fmt == "kafka":
+        (records.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", servers).option("topic", target).save())
+    else:
+        records.write.mode("append").parquet(target)
+
+
+def write_topic_stream(records: DataFrame, target: str, checkpoint: str, *,
+                       fmt: str = "parquet", servers: str | None = None,
+                       available_now: bool = True):
+    """Start a checkpointed append of a stream of topic records."""
+    writer = records.writeStream.option("checkpointLocation", checkpoint)
+    if fmt == "kafka":
+        writer = (records.select("key", "value").writeStream.format("kafka")
+                  .option("checkpointLocation", checkpoint)
+                  .option("kafka.bootstrap.servers", servers).option("topic", target))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+    writer = writer.format("parquet").outputMode("append")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(target)

@@ -1,15 +1,14 @@
 """Streaming jobs over a folder of topic tables.
 
-Each job lands the topics it reads into a fresh run folder (a Parquet landing
-folder in the broker's column shape, which a file stream replays from its
-first file), runs its stream with a checkpoint until the available input is
-processed, and returns what the stream wrote, read back in batch.
+Each job streams the topics it reads from their first record (in place; a
+job that bounds its micro-batches first lands the topic in files of bounded
+size), runs with a checkpoint in a fresh run folder until the available input
+is processed, and returns what the stream wrote, read back in batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
@@ -18,7 +17,8 @@ from loomspark.plans.lake import join_all_versions, lake_counts
 from loomspark.schemas import ACCOUNT_COLUMNS, SUBSCRIPTION_COLUMNS
 from loomspark.session import new_run_dir
 from loomspark.sources.lake import add_date_partitions, read_lake, write_lake_stream
-from loomspark.sources.topics import land_topic, read_topic_stream
+from loomspark.sources.topics import (land_topic, read_topic_stream, topic_records,
+                                      write_topic_stream)
 from loomspark.streaming import counts as SC
 from loomspark.streaming import enrich_stream as ES
 from loomspark.streaming import tables as ST
@@ -56,8 +56,7 @@ def read_topic_rate_limited(spark: SparkSession, tables_dir: str, *,
 def read_keyed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the event topic as typed records with key and log position."""
     run = new_run_dir(spark, "read_keyed_stream")
-    src = land(spark, tables_dir, I.EVENT_TOPIC, run)
-    stream = J.decode_strict(read_topic_stream(spark, src), J.EVENT).select(
+    stream = J.decode_strict(I.topic_stream(spark, tables_dir, I.EVENT_TOPIC), J.EVENT).select(
         "key", "accountID", "eventTime", "eventTypeID", "partition_id", "log_offset", "log_time")
     run_to_end(_file_sink(stream, f"{run}/events", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/events")
@@ -66,32 +65,30 @@ def read_keyed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rekey_subscriptions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every subscription record keyed by its account id."""
     run = new_run_dir(spark, "rekey_subscriptions_stream")
-    src = land(spark, tables_dir, I.SUBSCRIPTION_TOPIC, run)
-    subs = J.decode_strict(read_topic_stream(spark, src).drop("key"), J.SUBSCRIPTION)
-    out = subs.select(J.record_key(F.col("accountID")).alias("key"),
-                      J.encode_json(J.SUBSCRIPTION).alias("value"))
-    run_to_end(_file_sink(out, f"{run}/subscriptions_by_account", f"{run}/checkpoint"))
+    subs = J.decode_strict(I.topic_stream(spark, tables_dir, I.SUBSCRIPTION_TOPIC).drop("key"),
+                           J.SUBSCRIPTION)
+    out = topic_records(subs.select(*SUBSCRIPTION_COLUMNS), "accountID",
+                        J.encode_json(J.SUBSCRIPTION))
+    run_to_end(write_topic_stream(out, f"{run}/subscriptions_by_account", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/subscriptions_by_account")
 
 
 # -------------------------------------------------------------- lake ingest
 
-def ingest_accounts_to(spark: SparkSession, source: str, lake: str, checkpoint: str, *,
-                       fmt: str = "parquet", records_per_batch: int | None = None) -> None:
-    """Append every account record of a topic landing folder to a lake table
+def ingest_accounts_to(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
+                       fmt: str = "parquet") -> None:
+    """Append every account record of a topic stream to a lake table
     partitioned by birth year."""
-    raw = read_topic_stream(spark, source, max_files_per_batch=1 if records_per_batch else None)
-    acc = J.decode_strict(raw.drop("key"), J.ACCOUNT).select(*ACCOUNT_COLUMNS)
+    acc = J.decode_strict(source.drop("key"), J.ACCOUNT).select(*ACCOUNT_COLUMNS)
     run_to_end(write_lake_stream(add_date_partitions(acc, "dateOfBirth", ["year"]),
                                  lake, checkpoint, ["year"], fmt=fmt))
 
 
-def ingest_subscriptions_to(spark: SparkSession, source: str, lake: str, checkpoint: str, *,
-                            fmt: str = "parquet", records_per_batch: int | None = None) -> None:
-    """Append every subscription record to a lake table partitioned by start
-    year and month."""
-    raw = read_topic_stream(spark, source, max_files_per_batch=1 if records_per_batch else None)
-    subs = J.decode_strict(raw.drop("key"), J.SUBSCRIPTION).select(*SUBSCRIPTION_COLUMNS)
+def ingest_subscriptions_to(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
+                            fmt: str = "parquet") -> None:
+    """Append every subscription record of a topic stream to a lake table
+    partitioned by start year and month."""
+    subs = J.decode_strict(source.drop("key"), J.SUBSCRIPTION).select(*SUBSCRIPTION_COLUMNS)
     run_to_end(write_lake_stream(add_date_partitions(subs, "startDate", ["year", "month"]),
                                  lake, checkpoint, ["year", "month"], fmt=fmt))
 
@@ -99,10 +96,14 @@ def ingest_subscriptions_to(spark: SparkSession, source: str, lake: str, checkpo
 def _ingest(spark: SparkSession, tables_dir: str, run: str, which: str,
             records_per_batch: int | None) -> str:
     topic = I.ACCOUNT_TOPIC if which == "accounts" else I.SUBSCRIPTION_TOPIC
-    src = land(spark, tables_dir, topic, run, records_per_file=records_per_batch)
+    if records_per_batch:
+        src = land(spark, tables_dir, topic, run, records_per_file=records_per_batch)
+        source = read_topic_stream(spark, src, max_files_per_batch=1)
+    else:
+        source = I.topic_stream(spark, tables_dir, topic)
     lake = f"{run}/lake/{which}"
     fn = ingest_accounts_to if which == "accounts" else ingest_subscriptions_to
-    fn(spark, src, lake, f"{run}/checkpoints/{which}", records_per_batch=records_per_batch)
+    fn(spark, source, lake, f"{run}/checkpoints/{which}")
     return lake
 
 
@@ -147,8 +148,7 @@ def lake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _maintain(spark: SparkSession, tables_dir: str, job: str, topic: str, spec, keys, order,
               columns) -> DataFrame:
     run = new_run_dir(spark, job)
-    src = land(spark, tables_dir, topic, run)
-    recs = J.decode_strict(read_topic_stream(spark, src).drop("key"), spec)
+    recs = J.decode_strict(I.topic_stream(spark, tables_dir, topic).drop("key"), spec)
     run_to_end(ST.maintain_table(recs, keys, order, columns, f"{run}/table", f"{run}/checkpoint"))
     return ST.read_table(spark, f"{run}/table", keys, columns)
 
@@ -174,26 +174,26 @@ def maintain_subscription_per_account_stream(spark: SparkSession, tables_dir: st
 
 # -------------------------------------------------------------- enrichment
 
-def _landing_all(spark: SparkSession, tables_dir: str, run: str) -> dict[str, str]:
-    return {ES.EVENTS: land(spark, tables_dir, I.EVENT_TOPIC, run),
-            ES.EVENT_TYPES: land(spark, tables_dir, I.EVENT_TYPE_TOPIC, run),
-            ES.ACCOUNTS: land(spark, tables_dir, I.ACCOUNT_TOPIC, run),
-            ES.SUBSCRIPTIONS: land(spark, tables_dir, I.SUBSCRIPTION_TOPIC, run)}
+def topic_streams(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four enrichment input topics as streams, read in place."""
+    return {ES.EVENTS: I.topic_stream(spark, tables_dir, I.EVENT_TOPIC),
+            ES.EVENT_TYPES: I.topic_stream(spark, tables_dir, I.EVENT_TYPE_TOPIC),
+            ES.ACCOUNTS: I.topic_stream(spark, tables_dir, I.ACCOUNT_TOPIC),
+            ES.SUBSCRIPTIONS: I.topic_stream(spark, tables_dir, I.SUBSCRIPTION_TOPIC)}
 
 
 def enrich_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous enrichment of the four topics; returns the enriched output topic, decoded."""
     run = new_run_dir(spark, "enrich_events_stream")
-    landing = _landing_all(spark, tables_dir, run)
-    run_to_end(ES.start_enrichment_stream(spark, landing, f"{run}/enriched", f"{run}/checkpoint"))
+    run_to_end(ES.start_enrichment_stream(topic_streams(spark, tables_dir), f"{run}/enriched",
+                                          f"{run}/checkpoint"))
     return ES.read_enriched_output(spark, f"{run}/enriched")
 
 
 def analyze_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of valid enriched events per key, kept by a stream."""
     run = new_run_dir(spark, "analyze_activity_stream")
-    src = land(spark, tables_dir, I.ENRICHED_TOPIC, run)
-    recs = SC.counted_enriched_stream(read_topic_stream(spark, src))
+    recs = SC.counted_enriched_stream(I.topic_stream(spark, tables_dir, I.ENRICHED_TOPIC))
     run_to_end(SC.start_count_stream(recs, f"{run}/counts", f"{run}/checkpoint"))
     return SC.read_counts(spark, f"{run}/counts")
 
@@ -201,9 +201,9 @@ def analyze_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_counts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrichment stream into an enriched topic, then a counting stream over it."""
     run = new_run_dir(spark, "activity_counts_end_to_end")
-    landing = _landing_all(spark, tables_dir, run)
     topic = f"{run}/enriched"
-    run_to_end(ES.start_enrichment_stream(spark, landing, topic, f"{run}/checkpoints/enrich"))
+    run_to_end(ES.start_enrichment_stream(topic_streams(spark, tables_dir), topic,
+                                          f"{run}/checkpoints/enrich"))
     stream = spark.readStream.schema("key string, value string").parquet(topic)
     recs = SC.counted_enriched_stream(stream)
     run_to_end(SC.start_count_stream(recs, f"{run}/counts", f"{run}/checkpoints/count"))

@@ -31,6 +31,10 @@ def _cuts(spark, folder, n):
     return [ordered[len(ordered) * i // n] for i in range(1, n)]
 
 
+def _streams(spark, landing):
+    return {n: read_topic_stream(spark, p, max_files_per_batch=1) for n, p in landing.items()}
+
+
 def _land_slice(spark, folder, landing, lo, hi):
     for name, topic in TOPICS.items():
         df = inputs.topic(spark, folder, topic)
@@ -49,12 +53,11 @@ def test_enrich_stream_with_restart_equals_as_of(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for lo, hi in zip(bounds[:2], bounds[1:3]):
         _land_slice(spark, folder, landing, lo, hi)
-    q = run_to_end(ES.start_enrichment_stream(spark, landing, out, ck, max_files_per_batch=1))
+    q = run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck))
     assert len(q.recentProgress) >= 2
     for lo, hi in zip(bounds[2:-1], bounds[3:]):
         _land_slice(spark, folder, landing, lo, hi)
-    run_to_end(ES.start_enrichment_stream(spark, landing, out, ck, max_files_per_batch=1,
-                                          rows_per_task=5))
+    run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck, rows_per_task=5))
     got = ES.read_enriched_output(spark, out)
     want = enrichment.enrich_events_as_of_arrival(spark, folder)
     assert got.count() == want.count()
@@ -88,8 +91,9 @@ def test_rate_limited_ingest_has_no_repeats(spark, scratch):
     src = os.path.join(scratch, "src")
     land_topic(inputs.topic(spark, folder, "account_topic"), src, records_per_file=100)
     lake, ck = os.path.join(scratch, "lake"), os.path.join(scratch, "ck")
-    jobs.ingest_accounts_to(spark, src, lake, ck, records_per_batch=100)
-    jobs.ingest_accounts_to(spark, src, lake, ck, records_per_batch=100)
+    for _ in range(2):
+        jobs.ingest_accounts_to(spark, read_topic_stream(spark, src, max_files_per_batch=1),
+                                lake, ck)
     got = spark.read.parquet(lake).select(*ACCOUNT_COLUMNS, "year")
     want = inputs.decoded(spark, folder, "account_topic").select(
         *ACCOUNT_COLUMNS, F.year("dateOfBirth").alias("year"))
