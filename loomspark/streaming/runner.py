@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loomspark.sources import fs
+
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
@@ -16,3 +19,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 def batch_sizes(query: StreamingQuery) -> list[int]:
     """Input rows of each micro-batch the query ran (from its progress log)."""
     return [p["numInputRows"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+
+
+def commit_batch(batch: DataFrame, path: str) -> None:
+    """Write one micro-batch's output to its own folder, once.
+
+    A retried batch recomputes the same rows; when an earlier attempt already
+    committed the folder (its ``_SUCCESS`` marker exists) the write is
+    skipped, otherwise the folder is (re)written by this batch.
+    """
+    if fs.exists(batch.sparkSession, f"{path}/_SUCCESS"):
+        return
+    batch.write.mode("overwrite").parquet(path)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loomspark.streaming.runner import commit_batch
+
 
 def maintain_table(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str], table_path: str, checkpoint: str, *,
@@ -27,7 +29,7 @@ def maintain_table(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
     rows = agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        commit_batch(batch, f"{table_path}/batch_id={batch_id}")
 
     writer = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))

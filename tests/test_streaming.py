@@ -134,3 +134,31 @@ def test_stream_jobs_keep_every_record(spark, fn):
     n = inputs.topic(spark, folder, "event_topic" if fn is jobs.read_keyed_stream
                      else "subscription_topic").count()
     assert fn(spark, folder).count() == n
+
+
+def test_retried_batch_is_not_duplicated(spark, scratch):
+    folder = sf_dir("0.001")
+    batch = None
+    for name, topic in TOPICS.items():
+        part = inputs.topic(spark, folder, topic).withColumn(ES.TOPIC_TAG, F.lit(name))
+        batch = part if batch is None else batch.unionByName(part)
+    out, state = os.path.join(scratch, "out"), os.path.join(scratch, "state")
+    fn = ES.EnrichBatch(out, state)
+    fn(batch, 0)
+    fn(batch, 0)   # the same batch again, as after a crash before the commit
+    got = ES.read_enriched_output(spark, out)
+    assert got.count() == enrichment.enrich_events_as_of_arrival(spark, folder).count()
+
+
+def test_stream_fails_on_invalid_record(spark, scratch):
+    from pyspark.errors import PySparkException
+    from loomspark.schemas import TOPIC_SCHEMA
+    import datetime as dt
+    src = os.path.join(scratch, "src")
+    # made-up account records; the second value is not valid JSON
+    rows = [("1", '{"id":1,"channel":"web","dateOfBirth":0}', 0, 1, dt.datetime(2024, 3, 1)),
+            ("2", '{"id":2,"channel":"web"', 0, 2, dt.datetime(2024, 3, 1))]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(src)
+    with pytest.raises(PySparkException):
+        jobs.ingest_accounts_to(spark, read_topic_stream(spark, src), os.path.join(scratch, "lake"),
+                                os.path.join(scratch, "ck"))
