@@ -108,6 +108,14 @@ SUBSCRIPTION_JSON = (f"json_object('id', id, 'accountID', accountID, 'product',
                      f"{_json_ms_date('endDate')}, 'mrr', mrr, 'quantity', quantity, "
                      f"'units', units, 'billPeriodMonths', billPeriodMonths)")
 
+ENRICHED_JSON = (f"json_object('channel', channel, 'dateOfBirth', {_json_ms_date('dateOfBirth')}, "
+                 f"'country', {_json_text('country')}, 'eventTime', epoch_ms(eventTime), "
+                 f"'eventTypeName', eventTypeName, 'subscriptionID', subscriptionID, "
+                 f"'accountID', accountID, 'product', product, 'subscriptionStartDate', "
+                 f"{_json_ms_date('subscriptionStartDate')}, 'subscriptionEndDate', "
+                 f"{_json_ms_date('subscriptionEndDate')}, 'mrr', mrr, 'quantity', quantity, "
+                 f"'units', units, 'billPeriodMonths', billPeriodMonths)")
+
 
 def with_ctes(*fragments: str) -> str:
     return "WITH " + ",\n".join(fragments) + "\n"

@@ -17,6 +17,8 @@ CASES = [
     (enrichment.join_event_types, enrichment.JOIN_EVENT_TYPES_SQL),
     (enrichment.join_accounts, enrichment.JOIN_ACCOUNTS_SQL),
     (enrichment.count_enriched_by_account, enrichment.COUNT_ENRICHED_BY_ACCOUNT_SQL),
+    (enrichment.encode_enriched_events, enrichment.ENCODE_ENRICHED_EVENTS_SQL),
+    (lookups.serve_lookups, lookups.SERVE_LOOKUPS_SQL),
     (tables.latest_accounts, tables.LATEST_ACCOUNTS_SQL),
     (tables.latest_subscriptions, tables.LATEST_SUBSCRIPTIONS_SQL),
     (tables.latest_event_types, tables.LATEST_EVENT_TYPES_SQL),
@@ -51,8 +53,3 @@ def test_job_matches_sql(spark, job, sql, folder):
     tables_dir = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
 
-
-def test_serve_lookups_status_matches_state_at_arrival(spark):
-    tables_dir = os.path.join(data_root(), "sf0.01")
-    df = lookups.serve_lookups(spark, tables_dir).select("request_id", "status")
-    assert_same_rows(df, lookups.SERVE_LOOKUPS_STATUS_SQL, tables_dir)
