@@ -13,6 +13,7 @@ from loomspark.functions import json_codec as J
 from loomspark.operators import enrich as E
 from loomspark.operators import latest as L
 from loomspark.operators.ordering import number_within
+from loomspark.plans import decoded_sql as D
 from loomspark.plans import inputs as I
 from loomspark.session import new_run_dir
 from loomspark.sources import csv_feed as C
@@ -96,3 +97,78 @@ def enrich_events_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = L.latest_accounts(C.parse_accounts(lines), order)
     subs = L.latest_subscription_per_account(C.parse_subscriptions(lines), order)
     return E.enrich_with_current_tables(C.parse_events(lines), types, accounts, subs)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+def _fields_sql(feed: str) -> str:
+    """CTE ``<feed>_fields``: each line of a feed split into its CSV fields
+    (quoted fields unquoted, doubled quotes resolved)."""
+    return f"""{feed}_fields AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+                        lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"')
+                                       ELSE f END) AS f
+  FROM csv_lines WHERE feed = '{feed}')"""
+
+
+def _opt_int_sql(i: int) -> str:
+    return f"CASE WHEN regexp_matches(f[{i}], '^[+-]?[0-9]+$') THEN TRY_CAST(f[{i}] AS INT) END"
+
+
+_CSV_TABLES = f"""{_fields_sql('accounts')},
+{_fields_sql('subscriptions')},
+{_fields_sql('event_types')},
+{_fields_sql('events')},
+csv_accounts AS (
+  SELECT file_name, line_no, CAST(f[1] AS INT) AS id, coalesce(f[2], '') AS channel,
+         CAST(f[3] AS DATE) AS dateOfBirth, coalesce(f[4], '') AS country FROM accounts_fields),
+csv_subscriptions AS (
+  SELECT file_name, line_no, CAST(f[1] AS INT) AS id, CAST(f[2] AS INT) AS accountID,
+         coalesce(f[3], '') AS product, CAST(f[4] AS DATE) AS startDate, CAST(f[5] AS DATE) AS endDate,
+         {_opt_int_sql(6)} AS mrr, {_opt_int_sql(7)} AS quantity, {_opt_int_sql(8)} AS units,
+         CAST(f[9] AS INT) AS billPeriodMonths FROM subscriptions_fields),
+csv_event_types AS (
+  SELECT file_name, line_no, CAST(f[1] AS INT) AS eventTypeID, coalesce(f[2], '') AS eventTypeName
+  FROM event_types_fields),
+csv_events AS (
+  SELECT file_name, line_no, CAST(f[1] AS INT) AS accountID, CAST(f[2] AS TIMESTAMP) AS eventTime,
+         CAST(f[3] AS INT) AS eventTypeID FROM events_fields)"""
+
+LOAD_ACCOUNTS_CSV_SQL = f"WITH {_CSV_TABLES}\nSELECT * FROM csv_accounts"
+LOAD_SUBSCRIPTIONS_CSV_SQL = f"WITH {_CSV_TABLES}\nSELECT * FROM csv_subscriptions"
+LOAD_EVENT_TYPES_CSV_SQL = f"WITH {_CSV_TABLES}\nSELECT * FROM csv_event_types"
+LOAD_EVENTS_CSV_SQL = f"WITH {_CSV_TABLES}\nSELECT * FROM csv_events"
+
+ENRICH_EVENTS_FROM_CSV_SQL = f"""WITH {_CSV_TABLES},
+cur_types AS (SELECT * FROM csv_event_types QUALIFY row_number() OVER (
+  PARTITION BY eventTypeID ORDER BY file_name DESC, line_no DESC) = 1),
+cur_accounts AS (SELECT * FROM csv_accounts QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1),
+sub_per_account AS (SELECT * FROM csv_subscriptions QUALIFY row_number() OVER (
+  PARTITION BY accountID ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT a.channel, a.dateOfBirth, a.country, e.eventTime, t.eventTypeName, s.id AS subscriptionID,
+       e.accountID, s.product, s.startDate AS subscriptionStartDate, s.endDate AS subscriptionEndDate,
+       s.mrr, s.quantity, s.units, s.billPeriodMonths
+FROM csv_events e
+JOIN cur_types t ON t.eventTypeID = e.eventTypeID
+JOIN cur_accounts a ON a.id = e.accountID
+JOIN sub_per_account s ON s.accountID = e.accountID"""
+
+BACKFILL_TOPICS_SQL = f"""WITH {_CSV_TABLES},
+records AS (
+  SELECT 'accounts' AS topic, file_name, line_no, CAST(id AS VARCHAR) AS key,
+         {D.ACCOUNT_JSON}::VARCHAR AS value FROM csv_accounts
+  UNION ALL
+  SELECT 'subscriptions', file_name, line_no, CAST(id AS VARCHAR),
+         {D.SUBSCRIPTION_JSON}::VARCHAR FROM csv_subscriptions
+  UNION ALL
+  SELECT 'event_types', file_name, line_no, CAST(eventTypeID AS VARCHAR),
+         json_object('eventTypeID', eventTypeID, 'eventTypeName', eventTypeName)::VARCHAR
+  FROM csv_event_types
+  UNION ALL
+  SELECT 'events', file_name, line_no, CAST(accountID AS VARCHAR),
+         json_object('accountID', accountID, 'eventTime', epoch_ms(eventTime),
+                     'eventTypeID', eventTypeID)::VARCHAR FROM csv_events)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY file_name, line_no) AS seq, key, value
+FROM records"""

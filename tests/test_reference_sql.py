@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from loomspark.plans import activity, codecs, enrichment, lake, lookups, tables
+from loomspark.plans import activity, backfill, codecs, enrichment, lake, lookups, tables
 from loomspark.streaming import jobs
 
 CASES = [
@@ -39,6 +39,12 @@ CASES = [
     (codecs.read_keyed_events, codecs.READ_KEYED_EVENTS_SQL),
     (activity.analyze_activity, activity.ANALYZE_ACTIVITY_SQL),
     (activity.running_count_changelog, activity.RUNNING_COUNT_CHANGELOG_SQL),
+    (backfill.load_accounts_csv, backfill.LOAD_ACCOUNTS_CSV_SQL),
+    (backfill.load_subscriptions_csv, backfill.LOAD_SUBSCRIPTIONS_CSV_SQL),
+    (backfill.load_event_types_csv, backfill.LOAD_EVENT_TYPES_CSV_SQL),
+    (backfill.load_events_csv, backfill.LOAD_EVENTS_CSV_SQL),
+    (backfill.enrich_events_from_csv, backfill.ENRICH_EVENTS_FROM_CSV_SQL),
+    (backfill.backfill_topics, backfill.BACKFILL_TOPICS_SQL),
     (jobs.lake_report, lake.LAKE_REPORT_SQL),
     (jobs.join_accounts_subscriptions, lake.JOIN_ACCOUNTS_SUBSCRIPTIONS_SQL),
     (jobs.ingest_subscriptions, codecs.INGEST_SUBSCRIPTIONS_SQL),
