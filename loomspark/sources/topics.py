@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 from loomspark.schemas import TOPIC_SCHEMA
 
 
+# Most sub-partitions one input split is spread into.
+MAX_SPREAD_PER_SPLIT = 8
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     JSON decoding is CPU-bound; a small input stored as one row group would
-    otherwise be decoded by one task.  Large inputs already have many splits
-    and are returned unchanged (no shuffle).
+    otherwise be decoded by one task.  Each split is divided into at most
+    ``MAX_SPREAD_PER_SPLIT`` parts, so a tiny table on a large cluster does
+    not turn into thousands of empty tasks.  Inputs with enough splits are
+    returned unchanged (no shuffle).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    target = min(cores, splits * MAX_SPREAD_PER_SPLIT)
+    if splits < target:
         return df.repartition(target)
     return df
 
