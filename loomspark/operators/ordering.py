@@ -23,15 +23,21 @@ _ROW_BITS = 33   # monotonically_increasing_id keeps the row index in its low 33
 
 
 def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[str],
-                  out_col: str = "seq", num_partitions: int | None = None) -> DataFrame:
+                  out_col: str = "seq", num_partitions: int | None = None,
+                  materialize: bool = True) -> DataFrame:
     """Add ``out_col``: 1-based position of each row within its group by ``order``.
 
     Rows equal in every group and order column get distinct consecutive
-    numbers in an unspecified order among themselves.
+    numbers in an unspecified order among themselves.  With ``materialize``
+    the input is first checkpointed to the session's checkpoint folder: range
+    partitioning samples its whole input in a separate pass, and this keeps
+    that pass (and any retry) from recomputing an expensive upstream plan.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*groups, *order]
+    if materialize:
+        df = df.checkpoint(eager=True)
     placed = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
