@@ -28,3 +28,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` (atomic for folders on HDFS-like stores)."""
+    fs, p = _fs(spark, src)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(target.getParent())
+    return bool(fs.rename(p, target))

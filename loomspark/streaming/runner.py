@@ -1,7 +1,9 @@
-"""Running a stream to the end of its available input and reading results."""
+"""Running a stream to the end of its available input and publishing batches."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +24,19 @@ def batch_sizes(query: StreamingQuery) -> list[int]:
 
 
 def commit_batch(batch: DataFrame, path: str) -> None:
-    """Write one micro-batch's output to its own folder, once.
+    """Publish one micro-batch's output folder exactly once.
 
-    A retried batch recomputes the same rows; when an earlier attempt already
-    committed the folder (its ``_SUCCESS`` marker exists) the write is
-    skipped, otherwise the folder is (re)written by this batch.
+    The rows are written to a hidden staging folder beside ``path`` (names
+    starting with ``_`` are skipped by Spark's file listing) and then renamed
+    to ``path``, so readers never see a partly written batch.  A retried
+    batch recomputes the same rows; when ``path`` already exists an earlier
+    attempt published it and nothing is written.
     """
-    if fs.exists(batch.sparkSession, f"{path}/_SUCCESS"):
+    spark = batch.sparkSession
+    if fs.exists(spark, path):
         return
-    batch.write.mode("overwrite").parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    batch.write.parquet(staging)
+    if not fs.rename(spark, staging, path) and not fs.exists(spark, path):
+        raise RuntimeError(f"could not publish {staging} as {path}")
