@@ -104,32 +104,6 @@ def _field_value_and_check(field: str, kind: str) -> tuple[Column, Column]:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _parse(df: DataFrame, spec: RecordSpec, value_col: str) -> tuple[DataFrame, Column, list[Column]]:
-    """Parse once; return the parsed frame, the validity condition and the field values."""
-    parsed = df.withColumn(_PARSED, F.from_json(F.col(value_col), wire_schema(spec)))
-    values, checks = [], []
-    for field, kind in spec.fields:
-        v, ok = _field_value_and_check(field, kind)
-        values.append(v.cast(_SPARK_TYPE[kind]).alias(field))
-        checks.append(F.coalesce(ok, F.lit(False)))
-    valid = F.col(value_col).isNotNull() & F.col(_PARSED).isNotNull()
-    for c in checks:
-        valid = valid & c
-    return parsed, F.coalesce(valid, F.lit(False)), values
-
-
-def with_decoded(df: DataFrame, spec: RecordSpec, value_col: str = "value",
-                 valid_col: str = "_valid") -> DataFrame:
-    """Add the typed fields of ``spec`` and a non-null boolean validity column.
-
-    The value is parsed once.  Invalid JSON, a non-object, a missing required
-    field or a field of the wrong JSON type make the record invalid.
-    """
-    parsed, valid, values = _parse(df, spec, value_col)
-    kept = [c for c in df.columns if c not in spec.columns and c != valid_col]
-    return parsed.select(*[F.col(c) for c in kept], *values, valid.alias(valid_col))
-
-
 def _records(df: DataFrame, spec: RecordSpec, value_col: str) -> DataFrame:
     """Parsed records with their typed fields and a ``_valid`` column.
 
@@ -154,6 +128,13 @@ def _records(df: DataFrame, spec: RecordSpec, value_col: str) -> DataFrame:
                            F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
+def with_decoded(df: DataFrame, spec: RecordSpec, value_col: str = "value",
+                 valid_col: str = "_valid") -> DataFrame:
+    """Typed fields of ``spec``, the other input columns and a non-null
+    boolean validity column, one row per input row."""
+    return _records(df, spec, value_col).withColumnRenamed("_valid", valid_col)
+
+
 def decode_strict(df: DataFrame, spec: RecordSpec, value_col: str = "value") -> DataFrame:
     """Typed records; the job fails on the first invalid value.
 
