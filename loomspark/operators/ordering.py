@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomspark.session import checkpoint_root
+
 _ROW_BITS = 33   # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -37,6 +39,7 @@ def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*groups, *order]
     if materialize:
+        checkpoint_root(spark)
         df = df.checkpoint(eager=True)
     placed = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())

@@ -39,18 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set, because a machine-local fallback would break
-    on a cluster.
+    Where neither is set, a folder under the session's warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.  The
+    context's checkpoint folder is pointed at the result when it is unset, so
+    ``DataFrame.checkpoint()`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
