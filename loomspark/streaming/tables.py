@@ -3,9 +3,10 @@
 A streaming aggregation holds, per key, the latest record by an arrival
 order (``max_by`` over an order struct) in the checkpointed state store;
 state never expires.  After every micro-batch the changed rows are written
-to ``<table>/batch_id=<n>`` (overwritten on a retry of that batch, so a
-restart never duplicates).  The readable table is the latest row per key
-across those batch folders, available after each batch.
+to ``<table>/batch_id=<n>`` (published once per batch, so a restart never
+duplicates).  The readable table is the latest row per key across those
+batch folders, available after each batch; ``read_table_state`` reads the
+same table from the stream's state store instead.
 """
 
 from __future__ import annotations
@@ -48,3 +49,20 @@ def read_table(spark: SparkSession, table_path: str, keys: Sequence[str],
     out = {c: F.col(c) for c in keys}
     out.update({c: F.col(f"_latest.{c}") for c in payload})
     return latest.select(*[out[c].alias(c) for c in columns])
+
+
+def read_table_state(spark: SparkSession, checkpoint: str, keys: Sequence[str],
+                     columns: Sequence[str]) -> DataFrame:
+    """The maintained table read straight from the stream's state store.
+
+    Uses the state data source over the query's checkpoint (the last
+    committed batch), the counterpart of a queryable key-value store: no
+    published folders are read.  The aggregate's state holds the latest
+    record first, then its arrival order.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    value_fields = state.schema["value"].dataType.fieldNames()
+    latest = F.col("value").getField(value_fields[0])
+    out = {c: F.col("key").getField(c) for c in keys}
+    out.update({c: latest.getField(c) for c in columns if c not in keys})
+    return state.select(*[out[c].alias(c) for c in columns])

@@ -84,6 +84,8 @@ def test_maintained_accounts_with_restart(spark, scratch):
     got = ST.read_table(spark, table, ["id"], ACCOUNT_COLUMNS)
     want = tables.latest_accounts(spark, folder)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    state = ST.read_table_state(spark, ck, ["id"], ACCOUNT_COLUMNS)
+    assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
 
 
 def test_rate_limited_ingest_has_no_repeats(spark, scratch):
