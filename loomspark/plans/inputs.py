@@ -30,9 +30,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Raw topic records (key, value, partition_id, log_offset, log_time)."""
-    return read_topic(spark, table_path(tables_dir, name))
+def topic(spark: SparkSession, tables_dir: str, name: str, *, for_decoding: bool = True) -> DataFrame:
+    """Raw topic records (key, value, partition_id, log_offset, log_time).
+
+    ``for_decoding`` spreads a scan with too few splits over the cores.
+    """
+    return read_topic(spark, table_path(tables_dir, name), spread_splits=for_decoding)
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

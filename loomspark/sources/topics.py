@@ -35,9 +35,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic stored as Parquet in the topic column shape."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+def read_topic(spark: SparkSession, path: str, *, spread_splits: bool = True) -> DataFrame:
+    """Batch read of a topic stored as Parquet in the topic column shape.
+
+    ``spread_splits`` spreads an under-split scan before CPU-heavy decoding;
+    callers that only read raw columns or re-partition anyway turn it off.
+    """
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(df) if spread_splits else df
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, *,

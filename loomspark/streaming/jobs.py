@@ -31,7 +31,8 @@ INGEST_RECORDS_PER_BATCH = 1_000
 def land(spark: SparkSession, tables_dir: str, topic: str, run_dir: str, *,
          records_per_file: int | None = None) -> str:
     path = f"{run_dir}/landing/{topic}"
-    land_topic(I.topic(spark, tables_dir, topic), path, records_per_file=records_per_file)
+    land_topic(I.topic(spark, tables_dir, topic, for_decoding=False), path,
+               records_per_file=records_per_file)
     return path
 
 
