@@ -74,22 +74,36 @@ ENRICHED = """enriched AS (
   JOIN cur_accounts a ON a.id = e.accountID
   JOIN sub_per_account s ON s.accountID = e.accountID)"""
 
+def _int32(field: str) -> str:
+    return (f"json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"AND TRY_CAST(json_extract(value, '$.{field}') AS INT) IS NOT NULL")
+
+
+def _int64(field: str) -> str:
+    return (f"json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"AND TRY_CAST(json_extract(value, '$.{field}') AS BIGINT) IS NOT NULL")
+
+
+def _opt_int32(field: str) -> str:
+    return f"(coalesce(json_type(value, '$.{field}'), 'NULL') = 'NULL' OR ({_int32(field)}))"
+
+
+def _opt_text_ok(field: str) -> str:
+    return (f"(coalesce(json_type(value, '$.{field}'), 'NULL') IN ('VARCHAR', 'NULL') "
+            f"OR (json_type(value, '$.{field}') = 'OBJECT' "
+            f"AND json_extract(value, '$.{field}') = json('{{\"waived\":true}}')))")
+
+
 ENRICHED_EVENTS = f"""enriched_decoded AS (
   SELECT key, partition_id, log_offset, value FROM enriched_topic
   WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
     AND json_type(value, '$.channel') = 'VARCHAR' AND json_type(value, '$.eventTypeName') = 'VARCHAR'
     AND json_type(value, '$.product') = 'VARCHAR'
-    AND json_type(value, '$.dateOfBirth') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.eventTime') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.subscriptionStartDate') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.subscriptionEndDate') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.subscriptionID') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.accountID') IN ('BIGINT', 'UBIGINT')
-    AND json_type(value, '$.billPeriodMonths') IN ('BIGINT', 'UBIGINT')
-    AND coalesce(json_type(value, '$.country'), 'NULL') IN ('VARCHAR', 'NULL', 'OBJECT')
-    AND coalesce(json_type(value, '$.mrr'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
-    AND coalesce(json_type(value, '$.quantity'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
-    AND coalesce(json_type(value, '$.units'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL'))"""
+    AND {_int64('dateOfBirth')} AND {_int64('eventTime')}
+    AND {_int64('subscriptionStartDate')} AND {_int64('subscriptionEndDate')}
+    AND {_int32('subscriptionID')} AND {_int32('accountID')} AND {_int32('billPeriodMonths')}
+    AND {_opt_text_ok('country')}
+    AND {_opt_int32('mrr')} AND {_opt_int32('quantity')} AND {_opt_int32('units')})"""
 
 
 def _json_ms_date(c: str) -> str:
