@@ -69,3 +69,23 @@ def test_request_parsing(spark):
         assert row.r == route, p
         if route:
             assert row.i == i, p
+
+
+def test_hot_group_spans_several_tasks(spark):
+    # 90% of the rows share one key; range partitioning on (key, order) splits it
+    rows = [("hot", i) for i in range(9000)] + [(f"k{i % 50}", i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k string, o int")
+    cols = ["k", "o"]
+    placed = df.repartitionByRange(8, *cols).withColumn("pid", F.spark_partition_id())
+    hot_tasks = placed.filter("k = 'hot'").select("pid").distinct().count()
+    assert hot_tasks >= 6
+    numbered = number_within(df, ["k"], ["o"], "n", num_partitions=8)
+    assert numbered.filter("k = 'hot'").agg(F.max("n")).collect()[0][0] == 9000
+
+
+def test_hot_keys_get_salts(spark):
+    from loomspark.operators.asof import hot_keys
+    rows = [(1,)] * 5000 + [(i,) for i in range(2, 500)]
+    df = spark.createDataFrame(rows, "k int")
+    hot = {r.k: r._salts for r in hot_keys(df, ["k"], rows_per_task=1000).collect()}
+    assert hot == {1: 5}
