@@ -164,3 +164,16 @@ def test_stream_fails_on_invalid_record(spark, scratch):
     with pytest.raises(PySparkException):
         jobs.ingest_accounts_to(spark, read_topic_stream(spark, src), os.path.join(scratch, "lake"),
                                 os.path.join(scratch, "ck"))
+
+
+def test_lake_write_spread_keeps_rows(spark, scratch):
+    from loomspark.sources.lake import write_lake_stream
+    folder = sf_dir("0.001")
+    recs = J.decode_strict(inputs.topic_stream(spark, folder, "account_topic").drop("key"),
+                           J.ACCOUNT).withColumn("year", F.year("dateOfBirth"))
+    lake = os.path.join(scratch, "lake")
+    run_to_end(write_lake_stream(recs, lake, os.path.join(scratch, "ck"), ["year"],
+                                 tasks_per_value=4))
+    got = spark.read.parquet(lake).select(*ACCOUNT_COLUMNS)
+    want = inputs.decoded(spark, folder, "account_topic").select(*ACCOUNT_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
