@@ -9,6 +9,7 @@ is processed, and returns what the stream wrote, read back in batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
@@ -76,26 +77,38 @@ def rekey_subscriptions_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 # -------------------------------------------------------------- lake ingest
 
-def ingest_accounts_to(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
-                       fmt: str = "parquet") -> None:
-    """Append every account record of a topic stream to a lake table
+def start_account_ingest(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
+                         fmt: str = "parquet") -> StreamingQuery:
+    """Start appending every account record of a topic stream to a lake table
     partitioned by birth year."""
     acc = J.decode_strict(source.drop("key"), J.ACCOUNT).select(*ACCOUNT_COLUMNS)
-    run_to_end(write_lake_stream(add_date_partitions(acc, "dateOfBirth", ["year"]),
-                                 lake, checkpoint, ["year"], fmt=fmt))
+    return write_lake_stream(add_date_partitions(acc, "dateOfBirth", ["year"]),
+                             lake, checkpoint, ["year"], fmt=fmt)
+
+
+def start_subscription_ingest(spark: SparkSession, source: DataFrame, lake: str,
+                              checkpoint: str, *, fmt: str = "parquet") -> StreamingQuery:
+    """Start appending every subscription record of a topic stream to a lake
+    table partitioned by start year and month."""
+    subs = J.decode_strict(source.drop("key"), J.SUBSCRIPTION).select(*SUBSCRIPTION_COLUMNS)
+    return write_lake_stream(add_date_partitions(subs, "startDate", ["year", "month"]),
+                             lake, checkpoint, ["year", "month"], fmt=fmt)
+
+
+def ingest_accounts_to(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
+                       fmt: str = "parquet") -> None:
+    """Ingest a topic stream of accounts into the lake until its input is processed."""
+    run_to_end(start_account_ingest(spark, source, lake, checkpoint, fmt=fmt))
 
 
 def ingest_subscriptions_to(spark: SparkSession, source: DataFrame, lake: str, checkpoint: str, *,
                             fmt: str = "parquet") -> None:
-    """Append every subscription record of a topic stream to a lake table
-    partitioned by start year and month."""
-    subs = J.decode_strict(source.drop("key"), J.SUBSCRIPTION).select(*SUBSCRIPTION_COLUMNS)
-    run_to_end(write_lake_stream(add_date_partitions(subs, "startDate", ["year", "month"]),
-                                 lake, checkpoint, ["year", "month"], fmt=fmt))
+    """Ingest a topic stream of subscriptions into the lake until its input is processed."""
+    run_to_end(start_subscription_ingest(spark, source, lake, checkpoint, fmt=fmt))
 
 
-def _ingest(spark: SparkSession, tables_dir: str, run: str, which: str,
-            records_per_batch: int | None) -> str:
+def _start_ingest(spark: SparkSession, tables_dir: str, run: str, which: str,
+                  records_per_batch: int | None) -> tuple[str, StreamingQuery]:
     topic = I.ACCOUNT_TOPIC if which == "accounts" else I.SUBSCRIPTION_TOPIC
     if records_per_batch:
         src = land(spark, tables_dir, topic, run, records_per_file=records_per_batch)
@@ -103,8 +116,14 @@ def _ingest(spark: SparkSession, tables_dir: str, run: str, which: str,
     else:
         source = I.topic_stream(spark, tables_dir, topic)
     lake = f"{run}/lake/{which}"
-    fn = ingest_accounts_to if which == "accounts" else ingest_subscriptions_to
-    fn(spark, source, lake, f"{run}/checkpoints/{which}")
+    start = start_account_ingest if which == "accounts" else start_subscription_ingest
+    return lake, start(spark, source, lake, f"{run}/checkpoints/{which}")
+
+
+def _ingest(spark: SparkSession, tables_dir: str, run: str, which: str,
+            records_per_batch: int | None) -> str:
+    lake, query = _start_ingest(spark, tables_dir, run, which, records_per_batch)
+    run_to_end(query)
     return lake
 
 
@@ -125,11 +144,14 @@ def ingest_subscriptions(spark: SparkSession, tables_dir: str, *,
 
 
 def _lakes(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Run both ingestion streams side by side and read the two lake tables."""
     run = new_run_dir(spark, job)
-    acc = read_lake(spark, _ingest(spark, tables_dir, run, "accounts", None), drop=["year"])
-    subs = read_lake(spark, _ingest(spark, tables_dir, run, "subscriptions", None),
-                     drop=["year", "month"])
-    return acc, subs
+    acc_lake, acc_q = _start_ingest(spark, tables_dir, run, "accounts", None)
+    sub_lake, sub_q = _start_ingest(spark, tables_dir, run, "subscriptions", None)
+    run_to_end(acc_q)
+    run_to_end(sub_q)
+    return (read_lake(spark, acc_lake, drop=["year"]),
+            read_lake(spark, sub_lake, drop=["year", "month"]))
 
 
 def join_accounts_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
