@@ -53,11 +53,15 @@ def test_enrich_stream_with_restart_equals_as_of(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for lo, hi in zip(bounds[:2], bounds[1:3]):
         _land_slice(spark, folder, landing, lo, hi)
-    q = run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck))
+    q = run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck,
+                                              compact_every=2))
     assert len(q.recentProgress) >= 2
     for lo, hi in zip(bounds[2:-1], bounds[3:]):
         _land_slice(spark, folder, landing, lo, hi)
-    run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck, rows_per_task=5))
+    run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck, rows_per_task=5,
+                                          compact_every=3))
+    names = os.listdir(os.path.join(ck, "tables", "accounts"))
+    assert any(n.startswith("base_id=") for n in names)
     got = ES.read_enriched_output(spark, out)
     want = enrichment.enrich_events_as_of_arrival(spark, folder)
     assert got.count() == want.count()
