@@ -2,11 +2,11 @@
 
 A streaming aggregation holds, per key, the latest record by an arrival
 order (``max_by`` over an order struct) in the checkpointed state store;
-state never expires.  After every micro-batch the changed rows are written
-to ``<table>/batch_id=<n>`` (published once per batch, so a restart never
-duplicates).  The readable table is the latest row per key across those
-batch folders, available after each batch; ``read_table_state`` reads the
-same table from the stream's state store instead.
+state never expires.  After every micro-batch the changed rows are published
+as a layer (see ``streaming.layers``: per-batch changes plus a periodic full
+snapshot, each published once, so a restart never duplicates).  The readable
+table is available after each batch; ``read_table_state`` reads the same
+table from the stream's state store instead.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loomspark.streaming.runner import commit_batch
+from loomspark.streaming.layers import DEFAULT_COMPACT_EVERY, publish_layer, read_layers
 
 
 def maintain_table(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str], table_path: str, checkpoint: str, *,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Start a query keeping ``table_path`` equal to the latest row per key."""
     payload = [c for c in columns if c not in keys]
     agg = stream.groupBy(*keys).agg(
@@ -30,7 +31,7 @@ def maintain_table(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
     rows = agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, f"{table_path}/batch_id={batch_id}")
+        publish_layer(batch, table_path, batch_id, keys, columns, compact_every)
 
     writer = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -41,14 +42,11 @@ def maintain_table(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def read_table(spark: SparkSession, table_path: str, keys: Sequence[str],
                columns: Sequence[str]) -> DataFrame:
-    """The maintained table as of the last completed batch: one row per key."""
-    changes = spark.read.parquet(table_path)
-    payload = [c for c in columns if c not in keys]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload), F.col("batch_id")).alias("_latest"))
-    out = {c: F.col(c) for c in keys}
-    out.update({c: F.col(f"_latest.{c}") for c in payload})
-    return latest.select(*[out[c].alias(c) for c in columns])
+    """The maintained table as of the last published batch: one row per key."""
+    table = read_layers(spark, table_path, keys, columns)
+    if table is None:
+        raise FileNotFoundError(f"no batch of {table_path} has been published yet")
+    return table
 
 
 def read_table_state(spark: SparkSession, checkpoint: str, keys: Sequence[str],

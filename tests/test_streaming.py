@@ -78,7 +78,8 @@ def test_maintained_accounts_with_restart(spark, scratch):
     def run():
         recs = J.decode_strict(read_topic_stream(spark, landing, max_files_per_batch=1)
                                .drop("key"), J.ACCOUNT)
-        run_to_end(ST.maintain_table(recs, ["id"], L.OFFSET_ORDER, ACCOUNT_COLUMNS, table, ck))
+        run_to_end(ST.maintain_table(recs, ["id"], L.OFFSET_ORDER, ACCOUNT_COLUMNS, table, ck,
+                                     compact_every=2))
     raw.filter(F.col("log_time") < F.lit(cut)).coalesce(1).write.parquet(landing)
     run()
     half = ST.read_table(spark, table, ["id"], ACCOUNT_COLUMNS)
@@ -88,6 +89,7 @@ def test_maintained_accounts_with_restart(spark, scratch):
     got = ST.read_table(spark, table, ["id"], ACCOUNT_COLUMNS)
     want = tables.latest_accounts(spark, folder)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert any(n.startswith("base_id=") for n in os.listdir(table))
     state = ST.read_table_state(spark, ck, ["id"], ACCOUNT_COLUMNS)
     assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
 
@@ -123,11 +125,12 @@ def test_topic_replay_batches_are_bounded(spark, scratch):
 def test_count_stream_restart_does_not_double_count(spark, scratch):
     folder = sf_dir("0.001")
     src = os.path.join(scratch, "src")
-    land_topic(inputs.topic(spark, folder, "enriched_topic"), src, records_per_file=200)
+    land_topic(inputs.topic(spark, folder, "enriched_topic"), src, records_per_file=50)
     counts, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
     for _ in range(2):
         recs = SC.counted_enriched_stream(read_topic_stream(spark, src, max_files_per_batch=2))
-        run_to_end(SC.start_count_stream(recs, counts, ck))
+        run_to_end(SC.start_count_stream(recs, counts, ck, compact_every=3))
+    assert any(n.startswith("base_id=") for n in os.listdir(counts))
     from loomspark.plans import activity
     got = SC.read_counts(spark, counts)
     want = activity.analyze_activity(spark, folder)
