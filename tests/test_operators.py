@@ -38,7 +38,7 @@ def test_key_count_totals(spark):
     assert (row.left_rows, row.right_rows, row.joined_rows) == (4, 5, 6)
 
 
-def test_as_of_salted_equals_reference(spark):
+def test_as_of_salted_matches_sql(spark):
     folder = sf_dir("0.01")
     # a tiny rows-per-task threshold salts every busy account
     df = enrichment.enrich_events_as_of_arrival(spark, folder, rows_per_task=20)
