@@ -77,6 +77,7 @@ _WIRE_TYPE = {INT: "int", STRING: "variant", DATE: "bigint", TIMESTAMP: "bigint"
 
 
 def wire_schema(spec: RecordSpec) -> str:
+    """DDL schema the single JSON parse reads a record with."""
     return ", ".join(f"`{f}` {_WIRE_TYPE[k]}" for f, k in spec.fields)
 
 

@@ -132,6 +132,7 @@ ENRICHED_JSON = (f"json_object('channel', channel, 'dateOfBirth', {_json_ms_date
 
 
 def with_ctes(*fragments: str) -> str:
+    """One WITH clause holding the given CTE fragments, in order."""
     return "WITH " + ",\n".join(fragments) + "\n"
 
 

@@ -27,6 +27,7 @@ TOPIC_SPECS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -62,8 +63,10 @@ def decoded(spark: SparkSession, tables_dir: str, name: str, *, keep_key: bool =
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV backfill lines: feed, file_name, line_no, line."""
     return spark.read.schema(CSV_LINES_DDL).parquet(table_path(tables_dir, CSV_LINES))
 
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup service's request log."""
     return spark.read.schema(LOOKUP_REQUESTS_DDL).parquet(table_path(tables_dir, LOOKUP_REQUESTS))

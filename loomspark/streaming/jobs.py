@@ -31,6 +31,8 @@ INGEST_RECORDS_PER_BATCH = 1_000
 
 def land(spark: SparkSession, tables_dir: str, topic: str, run_dir: str, *,
          records_per_file: int | None = None) -> str:
+    """Copy a topic into a landing folder of the run (files of at most
+    ``records_per_file`` records) for a replay with bounded batches."""
     path = f"{run_dir}/landing/{topic}"
     land_topic(I.topic(spark, tables_dir, topic, for_decoding=False), path,
                records_per_file=records_per_file)
