@@ -184,3 +184,23 @@ def test_lake_write_spread_keeps_rows(spark, scratch):
     got = spark.read.parquet(lake).select(*ACCOUNT_COLUMNS)
     want = inputs.decoded(spark, folder, "account_topic").select(*ACCOUNT_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_out_of_order_table_record_fails(spark, scratch):
+    import datetime as dt
+    from loomspark.schemas import TOPIC_SCHEMA
+    t = dt.datetime(2024, 3, 1)
+    # made-up records: the account update arrives before the event but comes in a later batch
+    events = [("1", '{"accountID":1,"eventTime":0,"eventTypeID":0}', 0, 1, t + dt.timedelta(seconds=10))]
+    late_account = [("1", '{"id":1,"channel":"web","dateOfBirth":0}', 0, 1, t + dt.timedelta(seconds=5))]
+    landing = {n: os.path.join(scratch, n) for n in TOPICS}
+    for name, rows in ((ES.EVENTS, events), (ES.EVENT_TYPES, []), (ES.ACCOUNTS, []),
+                       (ES.SUBSCRIPTIONS, [])):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(landing[name])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck))
+    spark.createDataFrame(late_account, TOPIC_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(landing[ES.ACCOUNTS])
+    with pytest.raises(Exception) as info:
+        run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck))
+    assert "arrival order" in str(info.value)
