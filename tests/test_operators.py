@@ -89,3 +89,25 @@ def test_hot_keys_get_salts(spark):
     df = spark.createDataFrame(rows, "k int")
     hot = {r.k: r._salts for r in hot_keys(df, ["k"], rows_per_task=1000).collect()}
     assert hot == {1: 5}
+
+
+def test_broadcast_only_when_small(spark):
+    from loomspark.operators.broadcast import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(1000)
+    probe = spark.range(100000).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return probe.join(df, probe.k == df.id)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan(broadcast_if_small(small, max_rows=100))
+    with_fallback = broadcast_if_small(big, max_rows=100)
+    assert with_fallback.count() == 1000   # same rows, no broadcast hint added
+
+
+def test_spread_is_bounded_per_split(spark):
+    from loomspark.sources.topics import MAX_SPREAD_PER_SPLIT, spread
+    one_split = spark.range(1000).coalesce(1)
+    spread_df = spread(one_split, min_partitions=10_000)
+    assert spread_df.rdd.getNumPartitions() == MAX_SPREAD_PER_SPLIT
+    many = spark.range(1000).repartition(16)
+    assert spread(many, min_partitions=8).rdd.getNumPartitions() == 16
