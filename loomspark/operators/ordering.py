@@ -34,17 +34,22 @@ def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     the input is first checkpointed to the session's checkpoint folder: range
     partitioning samples its whole input in a separate pass, and this keeps
     that pass (and any retry) from recomputing an expensive upstream plan.
+
+    The placed rows are checkpointed in any case.  They are read twice, for the
+    counts and for the numbers, and range partitioning may choose other
+    boundaries each time it runs.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*groups, *order]
+    checkpoint_root(spark)
     if materialize:
-        checkpoint_root(spark)
         df = df.checkpoint(eager=True)
     placed = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
-                          .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+                          .bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+              .checkpoint(eager=True))
     spans = placed.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min("_row").alias("_first"))
     w = (Window.partitionBy(*groups).orderBy("_pid")
