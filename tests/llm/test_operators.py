@@ -1,0 +1,287 @@
+"""Corpus operators against brute force, round trips and odd rows.
+
+All texts, personal data and insults here are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import os
+import random
+from hashlib import sha256
+
+import numpy as np
+import pytest
+
+from loomspark.llm import licenses, pii, toxicity
+from loomspark.llm.components import connected_components
+from loomspark.llm.exact_dedup import exact_duplicates
+from loomspark.llm.fingerprints import compare_with_edits
+from loomspark.llm.near_dedup import near_duplicates
+from loomspark.llm.packing import Schedule, pack
+from loomspark.llm.ppm import learn_trie, language_scores
+from loomspark.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
+from loomspark.llm.sharding import stratified_shards
+
+# ``text_a``, ``key`` and ``part`` clash with names that operators use inside.
+SCHEMA = "doc_id long, text string, source string, text_a string, key long, part int"
+LONG = " ".join(f"w{i % 977}x{i}" for i in range(30_000))
+
+
+def words(seed: int, n: int) -> list[str]:
+    return [f"t{random.Random(seed * 10_000 + i).randrange(5000)}" for i in range(n)]
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Nulls, blanks, copies, repeated rows, a repeated id and a very long text."""
+    base = words(1, 60)
+    near = [*base[:30], "changed", *base[31:]]
+    rows = [(1, " ".join(base)), (2, " ".join(base).upper()), (3, " ".join(near)), (4, None), (5, ""),
+            (6, " \n\t "), (7, "one two"), (8, "one two"), (9, LONG), (10, LONG), (11, "Émile ÉMILE"),
+            (12, "émile émile"), (13, "x"), (13, "x"), (None, " ".join(base)), (None, None),
+            (14, " ".join(words(2, 80))), (2**62 + 1, "large id")]
+    return spark.createDataFrame(
+        [(i, t, None if n % 5 == 0 else f"s{n % 2}", "clash", n, None) for n, (i, t) in enumerate(rows)],
+        SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def none(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def jaccard(a: str | None, b: str | None) -> float:
+    def shingles(text):
+        found = (text or "").encode().lower().split()
+        return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+    a, b = shingles(a), shingles(b)
+    return len(a & b) / len(a | b) if a and b else 0.0
+
+
+def groups_by_force(texts: dict[int, str | None]) -> dict[int, int]:
+    group = {i: i for i in texts}
+    changed = True
+    while changed:
+        changed = False
+        for a in texts:
+            for b in texts:
+                if group[b] < group[a] and jaccard(texts[a], texts[b]) >= 0.75:
+                    group[a], changed = group[b], True
+    return group
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    draw = random.Random(5)
+    texts, seeds = {}, [words(s, 60) for s in range(8)]
+    for i in range(160):
+        text = list(seeds[i % 8])
+        for _ in range(draw.randrange(5)):      # pairs fall on both sides of the threshold
+            text[draw.randrange(len(text))] = f"new{i}"
+        texts[i] = " ".join(text)
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == groups_by_force(texts)
+
+
+def test_near_duplicates_odd_rows(odd, none):
+    got = near_duplicates(odd).collect()
+    assert len(got) == odd.count()
+    component = {r.doc_id: r.component_id for r in got if r.doc_id}
+    assert component == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 9, 10: 9, 11: 11, 12: 12,
+                         13: 13, 14: 14, 2**62 + 1: 2**62 + 1}
+    assert all(r.kept and r.component_id is None for r in got if r.doc_id is None)
+    assert near_duplicates(none).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 3) for i in range(600)], "a long, b long")
+    assert {(r.id, r.component) for r in connected_components(links).collect()} == \
+        {(i, i % 3) for i in range(3, 603)}
+
+
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_exact_duplicates(odd, none, keep):
+    upper = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    groups: dict[str, list] = {}
+    for r in odd.collect():
+        groups.setdefault((r.text or "").translate(upper), []).append(r.doc_id)
+    want = []
+    for text, ids in groups.items():
+        known = [i for i in ids if i is not None]
+        stays = (min if keep == "smallest" else max)(known) if known else None
+        want += [(i, stays, len(ids), sha256(text.encode()).hexdigest()) for i in ids]
+    got = exact_duplicates(odd, keep=keep).collect()
+    assert sorted(map(str, want)) == sorted(
+        str((r.doc_id, r.keep_id, r.group_size, r.text_sha256)) for r in got)
+    assert sum(r.kept for r in got) == len(groups)
+    assert all(r.doc_id == r.keep_id for r in got if r.kept)
+    assert exact_duplicates(none, keep=keep).count() == 0
+
+
+def test_copies_over_many_partitions_form_one_group(spark):
+    rows = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'Same', 'x' || id) as text")
+    got = exact_duplicates(rows).where("text_sha256 = sha2('same', 256)").collect()
+    assert {(r.keep_id, r.group_size) for r in got} == {(0, 1000)}
+    assert [r.doc_id for r in got if r.kept] == [0]
+
+
+def test_shards_match_the_mixture(spark, odd, none):
+    rows = spark.range(1003).selectExpr("id as doc_id", "if(id % 3 = 0, 'big', 's' || id % 7) as source")
+    got = stratified_shards(rows, 10).toPandas()
+    sizes = got.groupby("shard").size()
+    assert sizes.max() - sizes.min() <= 1 and len(got) == 1003
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
+    mixed = got.groupby(["source", "shard"]).size().unstack(fill_value=0)
+    share = mixed.sum(axis=1) / 10
+    bound = 2 + 2 * len(share) * share * 10 / 1003
+    assert (mixed.sub(share, axis=0).abs().max(axis=1) <= bound).all()
+    assert stratified_shards(odd, 40).columns == [*odd.columns, "shard", "slot"]
+    assert stratified_shards(odd, 40).count() == odd.count()
+    assert stratified_shards(none, 40).count() == 0
+
+
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def test_packing_round_trip(odd, none):
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    special = odd.sparkSession.createDataFrame(
+        [(20, "a <|endoftext|> b\x01c \x01 d", "s0", None, None, None)], SCHEMA)
+    rows = odd.unionByName(special)
+    got = pack(rows, tokenizer("word_bpe_49k.json"), 2).toPandas()
+    want = sorted((np.array([*whole.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+                   for r in rows.where("doc_id <> 13").collect()))
+    one = got[got.doc_id.notna() & (got.doc_id != 13)].sort_values(["doc_id", "start"])
+    assert sorted(b"".join(g.ids) for _, g in one.groupby("doc_id")) == want
+    lengths = got.groupby("sequence_id").length.sum()
+    assert all(n == 4096 or n & (n - 1) == 0 for n in lengths)
+    for _, g in got.sort_values("offset").groupby("sequence_id"):
+        assert list(g.offset) == [0, *np.cumsum(g.length)[:-1]]
+    assert pack(none, tokenizer("word_bpe_49k.json"), 2).count() == 0
+
+
+def test_windows_follow_the_mixture():
+    tokens = {3: 300_000, 5: 100_000, 9: 50_123}
+    schedule, share = Schedule(tokens, 4096, 256), {}
+    for queue, n in tokens.items():
+        for _, length, sequence, _ in schedule.pieces(queue, 0, n):
+            share[sequence, queue] = share.get((sequence, queue), 0) + length
+    total = sum(tokens.values())
+    for sequence in range(total // 4096 - 1):
+        for queue, n in tokens.items():
+            assert abs(share.get((sequence, queue), 0) - 4096 * n / total) <= 2 * 256
+
+
+def test_personal_data():
+    text = ("Mail a.b+c@mail.example.org, host 10.0.0.255 not 1.2.3.999, card 4111 1111 1111 1111 "
+            "not 4111 1111 1111 1112, phone +1 (555) 010-9999, iban GB82 WEST 1234 5698 7654 32.")
+    found = {(k, text[a:b]) for k, a, b in pii.find_spans(text)}
+    assert found == {("email", "a.b+c@mail.example.org"), ("ip", "10.0.0.255"),
+                     ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
+                     ("iban", "GB82 WEST 1234 5698 7654 32")}
+    assert "@" not in pii.redacted(text, pii.find_spans(text))
+    assert pii.find_spans("ssn 123-45-6789") and not pii.find_spans("part 123-45-6789")
+    assert pii.find_spans("9" * 200_000) == pii.find_spans("a" * 200_000) == pii.find_spans(None) == []
+
+
+def test_personal_data_odd_rows(odd, none):
+    assert pii.personal_data(odd).where("size(spans) = 0").count() == odd.count()
+    assert sorted(map(str, pii.without_personal_data(odd).collect())) == sorted(map(str, odd.collect()))
+    assert pii.personal_data(none).count() == 0
+
+
+def test_lexicon_folds_and_excuses():
+    lexicon = toxicity.Lexicon(stems={"zorg": 4.0})
+    automaton = lexicon.automaton()
+    weight = lambda text: lexicon.weight(automaton, text)
+    assert weight("you 1d10t") == weight("you іdiоt") == weight("IDIOT!") == 3.0   # digits, Cyrillic
+    assert weight("zorgling") == 4.0 and weight("xzorg") == 0
+    assert weight("the trash can") == 0 and weight("trash, can") == 3.0
+    assert weight("455 0") == weight("idiotic") == weight("") == 0
+    assert lexicon.score(3.0, 100) > lexicon.score(3.0, 100_000) > 0 == lexicon.score(0, 0)
+
+
+def test_toxicity_learns_from_labels(spark, odd, none):
+    draw = random.Random(3)
+    rows = []
+    for i in range(900):
+        text = [f"w{draw.randrange(400)}" for _ in range(40)]
+        if i % 4 == 0:
+            text[draw.randrange(40)] = "qar" + draw.choice(["ba", "do", "mi", "zu"])
+        rows.append((i, " ".join(text).replace("w", "wo"), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.drop("toxic"), docs.where("doc_id < 600").select("doc_id", "toxic"))
+    scored = toxicity.toxicity(docs, lexicon).join(docs, "doc_id").where("doc_id >= 600")
+    assert scored.where("(score >= 0.3) <> (toxic = 1)").count() <= 3
+    assert toxicity.toxicity(odd, lexicon).count() == odd.count()
+    assert toxicity.without_toxic(odd, lexicon).columns == odd.columns
+    assert toxicity.toxicity(none, toxicity.learn_lexicon(none, docs.select("doc_id", "toxic"))).count() == 0
+
+
+def test_language_scores_form_a_distribution(spark):
+    texts = spark.createDataFrame([("abracadabra",), ("abba baab",), (None,)], "text string")
+    trie = learn_trie(texts, order=3)
+    # Over all continuations of a context, the probabilities of the next byte sum to one.
+    for context in (b"abra", b"ab", b"zz"):
+        total = 0.0
+        for byte in range(256):
+            codes = np.array([int.from_bytes((context + bytes([byte]))[-4:], "big")], np.uint64)
+            total += 10 ** trie.chances(codes)[0]
+        assert total == pytest.approx(1.0)
+
+
+def test_language_scores_odd_rows(odd, none):
+    rows = odd.selectExpr("*", "doc_id % 5 = 0 as held_out")
+    got = language_scores(rows, "held_out").collect()
+    assert len(got) == odd.count()
+    by_id = {r.doc_id: r for r in got}
+    assert by_id[5].n_tokens == 1 and by_id[9].n_tokens == 30_001 and by_id[5].held_out
+    assert all(r.score < 0 and r.base_score < 0 for r in got)
+    assert language_scores(none.selectExpr("*", "false as held_out"), "held_out").count() == 0
+
+
+def test_licenses(odd, none):
+    text = "Some text.\nReleased under the MIT License.\nMore. Licensed under CC BY-SA 4.0. A license to sing."
+    assert [(n, text[a:b]) for n, _, a, b in licenses.find_licenses(text)] == [
+        ("MIT", "Released under the MIT License."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.")]
+    assert licenses.license_notices(odd).where("size(found) = 0").count() == odd.count()
+    assert licenses.license_notices(none).count() == 0
+
+
+def test_segmentations_round_trip(odd, none):
+    model = tokenizer("piece_bpe_32k.model")
+    samples = sample_segmentations(odd.where("doc_id <> 13"), model)
+    texts = {r.doc_id: r.text for r in odd.where("doc_id <> 13").collect()}
+    assert all(r.text == (texts[r.doc_id] or "") for r in decode_segmentations(samples, model).collect())
+    assert samples.groupBy("doc_id", "ids").count().where("count > 1").count() == 0
+    assert samples.where("doc_id = 5").count() == 1 and samples.where("doc_id = 1").count() == 2
+    assert sample_segmentations(none, model).count() == 0
+
+
+def test_segmentations_follow_their_probabilities():
+    pieces = Pieces(tokenizer("piece_bpe_32k.model"))
+    drawn: dict[tuple, int] = {}
+    chance: dict[tuple, float] = {}
+    for seed in range(4000):
+        samples = pieces.sample("the", 2, seed)
+        assert len({tuple(ids) for ids, _, _ in samples}) == 2
+        ids, log_p, _ = samples[0]
+        drawn[tuple(ids)] = drawn.get(tuple(ids), 0) + 1
+        chance[tuple(ids)] = np.exp(log_p)
+    assert all(abs(n / 4000 - chance[k]) < 0.04 for k, n in drawn.items())
+
+
+def test_fingerprints(odd, none):
+    got = compare_with_edits(odd).collect()
+    assert len(got) == odd.count()
+    prints = {r.doc_id: r.fingerprint for r in got}
+    assert prints[1] == prints[2] == prints[None] or prints[1] == prints[2]
+    assert prints[9] == prints[10] != prints[1] and all(0 <= r.near_edited <= 1 for r in got)
+    text = {r.doc_id: r.text for r in odd.collect()}
+    edited = {r.doc_id: r.edited_sha256 for r in got}
+    n = len(text[1]) // 4
+    assert edited[1] == sha256((text[1][:len(text[1]) - n] + text[2][:n]).encode()).hexdigest()
+    near = {r.doc_id: r.near_next for r in got}
+    assert near[9] == 1.0 and near[14] < 0.2
+    assert compare_with_edits(none).count() == 0
