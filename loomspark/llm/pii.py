@@ -23,7 +23,8 @@ _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*+")
 _IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 _NATIONAL = re.compile(r"[0-9]{2}[\x20.-][0-9]{4}")      # part of both forms below
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
-_LOCAL_PHONE = re.compile(r"(?<![0-9+-])\(?0?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9-])")
+_LOCAL_PHONE = re.compile(r"(?<![0-9+-])(?<![0-9][\x20.])\(?0?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}"
+                          r"(?![\x20.-]?[0-9])")
 
 # Base score, words nearby that raise it, words nearby that lower it.
 _SCORES = {
@@ -89,17 +90,15 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text)
                   if 10 <= len(_digits(m[0])) <= 15]
-    base = list(found)
-
-    def free(start: int, end: int) -> bool:
-        return all(end <= a or b <= start for _, a, b in base)
 
     more = [("iban", *m.span()) for m in _IBAN.finditer(text)
             if 15 <= len(n := m[0].replace(" ", "")) <= 34 and mod_97(n)]
     if _NATIONAL.search(text):
         more += [("ssn", *m.span()) for m in _SSN.finditer(text)]
         more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
-    found += [s for s in more if free(s[1], s[2]) and _score(s[0], text, s[1], s[2]) >= FLOOR]
+    for kind, start, end in more:
+        if all(end <= a or b <= start for _, a, b in found) and _score(kind, text, start, end) >= FLOOR:
+            found.append((kind, start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
