@@ -68,6 +68,7 @@ ENRICHED_EVENT = RecordSpec("enriched event", (
     ("units", OPT_INT), ("billPeriodMonths", INT)))
 
 _PARSED = "_parsed_value"
+_OUTER = "_parsed_whole"
 
 # How each kind is read by the single JSON parse: integers and epoch
 # milliseconds natively (a string, decimal or out-of-range number reads as
@@ -76,9 +77,9 @@ _WIRE_TYPE = {INT: "int", STRING: "variant", DATE: "bigint", TIMESTAMP: "bigint"
               OPT_INT: "variant", OPT_TEXT: "variant"}
 
 
-def wire_schema(spec: RecordSpec) -> str:
+def wire_schema(spec: RecordSpec, between: str = " ") -> str:
     """DDL schema the single JSON parse reads a record with."""
-    return ", ".join(f"`{f}` {_WIRE_TYPE[k]}" for f, k in spec.fields)
+    return ", ".join(f"`{f}`{between}{_WIRE_TYPE[k]}" for f, k in spec.fields)
 
 
 def _field_value_and_check(field: str, kind: str) -> tuple[Column, Column]:
@@ -114,15 +115,21 @@ def _records(df: DataFrame, spec: RecordSpec, value_col: str) -> DataFrame:
     Field conversions and checks are separate small projections above it.
     """
     kept = [c for c in df.columns if c != value_col and c not in spec.columns]
-    parsed = F.struct(F.from_json(F.col(value_col), wire_schema(spec)).alias(_PARSED),
-                      F.col(value_col).isNotNull().alias("_has_value"))
-    unpacked = df.select(*[F.col(c) for c in kept], F.inline(F.array(parsed)))
+    # The value stands inside an object of ours: text behind it, a second record, or no
+    # value at all break that object, where the parser alone would overlook them.
+    whole = F.concat(F.lit('{"r":'), F.coalesce(value_col, F.lit("")), F.lit(',"e":1}'))
+    outer = F.from_json(whole, f"r struct<{wire_schema(spec, ':')}>, e int",
+                        {"allowSingleQuotes": "false"})
+    parsed = F.struct(outer.alias(_OUTER))
+    unpacked = df.select(*[F.col(c) for c in kept], F.inline(F.array(parsed))) \
+        .select(*[F.col(c) for c in kept], F.col(f"{_OUTER}.r").alias(_PARSED),
+                (F.col(f"{_OUTER}.e") == 1).alias("_whole"))
     values, checks = [], []
     for field, kind in spec.fields:
         v, ok = _field_value_and_check(field, kind)
         values.append(v.cast(_SPARK_TYPE[kind]).alias(field))
         checks.append(F.coalesce(ok, F.lit(False)))
-    valid = F.col("_has_value") & F.col(_PARSED).isNotNull()
+    valid = F.col("_whole") & F.col(_PARSED).isNotNull()
     for c in checks:
         valid = valid & c
     return unpacked.select(*values, *[F.col(c) for c in kept],

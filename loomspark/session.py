@@ -51,11 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        require_shared(sc.master, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def require_shared(master: str, folder: str) -> None:
+    """Raise where machines of a cluster would each write to a folder of their own."""
+    if folder.startswith(("file:", "/")) and not master.startswith("local"):
+        raise ValueError(f"{folder} is local to each machine of {master}; set "
+                         "spark.checkpoint.dir to a folder that all of them share")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/loomspark/{job}/{uuid.uuid4().hex}"

@@ -75,7 +75,9 @@ def read_topic_stream(spark: SparkSession, landing_path: str, *,
     ``N * max_files_per_batch`` records).  ``file_glob`` selects which files
     of the folder belong to the topic.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
+    # By default a file dated a week before the newest one would never be read.
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false") \
+        .option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     if file_glob:
