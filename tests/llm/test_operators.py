@@ -251,7 +251,7 @@ def test_licenses(odd, none):
 
 def test_segmentations_round_trip(odd, none):
     model = tokenizer("piece_bpe_32k.model")
-    samples = sample_segmentations(odd.where("doc_id <> 13"), model)
+    samples = sample_segmentations(odd.where("doc_id <> 13"), model).persist()
     texts = {r.doc_id: r.text for r in odd.where("doc_id <> 13").collect()}
     assert all(r.text == (texts[r.doc_id] or "") for r in decode_segmentations(samples, model).collect())
     assert samples.groupBy("doc_id", "ids").count().where("count > 1").count() == 0
