@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loomspark.llm.components import connected_components
 from loomspark.llm.signatures import band_keys, signatures, sketches
-from loomspark.llm.text import lowered, shingle_sets, slices
+from loomspark.llm.text import shingle_sets, slices
 from loomspark.session import checkpoint_root
 
 BLOCK_ROWS = 2048      # rows of one band key compared in one step
@@ -66,17 +66,17 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _verifier(percent: int):
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
-            step = max(1, int(len(batch) * 4e6 / (1 + batch["text_a"].str.len().sum()
-                                                 + batch["text_b"].str.len().sum())))
-            for i in range(0, len(batch), step):
-                part = batch.iloc[i:i + step]
-                a = shingle_sets([lowered(t) for t in part["text_a"]])
-                b = shingle_sets([lowered(t) for t in part["text_b"]])
-                for x, y in zip(a, b):
+            # A text often stands in many pairs; its set is built once per batch.
+            at, texts = pd.factorize(pd.concat([batch["text_a"], batch["text_b"]]))
+            sets = [s for _, part in slices(texts) for s in shingle_sets(part)]
+            kept = np.zeros(len(batch), bool)
+            for i, (x, y) in enumerate(zip(at[:len(batch)], at[len(batch):])):
+                x, y = sets[x], sets[y]
+                small, large = sorted((len(x), len(y)))
+                if 100 * small >= percent * large:
                     both = len(np.intersect1d(x, y, assume_unique=True))
-                    kept.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[np.array(kept, bool), ["a", "b"]]
+                    kept[i] = both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
+            yield batch.loc[kept, ["a", "b"]]
     return verify
 
 
