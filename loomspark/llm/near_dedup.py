@@ -9,10 +9,12 @@ full shingle sets and union-find.
    is paired with the one before it.  Pairs are compared on full sets.
 4. What these links leave apart is searched exactly: in each band key whose rows
    still lie in several groups, the rows outside its largest group meet all its
-   rows, in blocks.  Sketches discard unlike pairs inside the task; the rest are
-   compared on full sets.
+   rows, in blocks.  Full sets travel with the rows: sketches discard unlike pairs
+   inside the task, the rest are compared there, and only links that join two groups
+   come out.
 
-So copies never turn into all pairs, and a hot band key never into one task.
+So neither copies nor near misses turn into all pairs, and a hot band key never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from loomspark.llm.signatures import band_keys, signatures, sketches
 from loomspark.llm.text import shingle_sets, slices
 from loomspark.session import checkpoint_root
 
-BLOCK_ROWS = 2048      # rows of one band key compared in one step
+BLOCK_ROWS = 2048      # rows of one band key compared in one step, on average at most
+BLOCK_SHINGLES = 4_000_000   # and the shingles they hold
 NO_ID = -2**63         # stands for a null id inside the operator
 # Sketches of 128 ranks estimate a similarity of 0.75 below this with probability 1e-6.
 SKETCH_FLOOR = 0.56
@@ -87,65 +90,112 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").mapInPandas(_verifier(percent), "a long, b long")
 
 
-def _across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compares the sketches of a block's rows with those searched against it.
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, texts in slices(batch["text"]):
+            found = [s.tobytes() for s in shingle_sets(texts)]
+            yield pd.DataFrame({"set_key": [blake2b(s, digest_size=16).digest() for s in found],
+                                "shingles": found})
+
+
+def _joining(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links between rows of one block that lie in different groups.
 
-    Input is sorted by block; a block has at most a few thousand rows, so the rows
-    of the block that a batch ends in wait for the next batch.
+    Each row marked ``rest`` meets all others.  Groups merge as links are found, so
+    there are fewer links than rows.
     """
+    rest = rows["rest"].to_numpy()
+    everyone, seekers = np.flatnonzero(~rest), np.flatnonzero(rest)
+    marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    doc, (group, _) = rows["doc_id"].to_numpy(), pd.factorize(rows["component"])
+    size = rows["shingles"].str.len().to_numpy() // 8
+    end = np.cumsum(size)
+    places, found = None, []
+    for i in seekers:
+        others = everyone[group[everyone] != group[i]]
+        alike = (100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i]))
+        others = others[alike]
+        others = others[(marks[others] == marks[i]).mean(axis=1) >= SKETCH_FLOOR]
+        if not len(others):
+            continue
+        if places is None:
+            hashes = np.frombuffer(b"".join(rows["shingles"]), np.uint64)
+            places, known = pd.factorize(hashes)
+            mine = np.zeros(len(known), bool)
+        own = places[end[i] - size[i]:end[i]]
+        mine[own] = True
+        both = np.array([np.count_nonzero(mine[places[end[j] - size[j]:end[j]]]) for j in others])
+        mine[own] = False
+        for j in others[100 * both >= percent * (size[others] + size[i] - both)]:
+            if group[j] != group[i]:
+                found.append((doc[i], doc[j]))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _across(percent: int):
+    """Searches blocks for links.  Input is sorted by block, and the rows of the block
+    that a batch ends in wait for the next batch."""
     cut = ["key", "row_block", "rest_block"]
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        spots = rows[cut].to_numpy()
-        ends = np.flatnonzero(np.r_[True, (spots[1:] != spots[:-1]).any(axis=1), True])
-        marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        doc, group = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
-        rest, found = rows["rest"].to_numpy(), []
-        for start, end in zip(ends[:-1], ends[1:]):
-            here = np.arange(start, end)
-            everyone = here[~rest[start:end]]
-            for i in here[rest[start:end]]:
-                others = everyone[group[everyone] != group[i]]
-                close = others[(marks[others] == marks[i]).mean(axis=1) >= SKETCH_FLOOR]
-                found += [(min(doc[i], doc[j]), max(doc[i], doc[j])) for j in close]
-        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
-
-    waiting = None
-    for batch in batches:
-        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        open_block = (rows[cut] == rows[cut].iloc[-1]).all(axis=1)
-        waiting = rows[open_block]
-        if not open_block.all():
-            yield pairs(rows[~open_block])
-    if waiting is not None and len(waiting):
-        yield pairs(waiting)
-
-
-def _left_apart(banded: DataFrame, groups: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs that share a band key, lie in different groups and have like sketches."""
-    known = banded.join(groups, banded.doc_id == groups.id, "left") \
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    counted = known.groupBy("key", "component").agg(F.count("*").alias("n"))
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [link for _, block in rows.groupby(cut, sort=False)
+                 for link in _joining(block, percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            ends = (batch[cut] == batch[cut].iloc[-1]).all(axis=1)
+            if waiting and (not ends.all() or (waiting[-1][cut].iloc[-1] != batch[cut].iloc[-1]).any()):
+                yield links(pd.concat([*waiting, batch[~ends]]))
+                waiting = []
+            elif not waiting:
+                yield links(batch[~ends])
+            waiting.append(batch[ends])
+        if waiting:
+            yield links(pd.concat(waiting))
+    return search
+
+
+def _left_apart(classes: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between rows that share a band key and lie in different groups."""
+    known = classes.join(groups, classes.first_id == groups.id, "left") \
+        .select(F.explode("bands").alias("key"), "set_key", F.col("first_id").alias("doc_id"),
+                "n_shingles", F.coalesce("component", "first_id").alias("component"))
+    counted = known.groupBy("key", "component") \
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    blocks = lambda n, shingles: F.ceil(
+        F.greatest(n / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
     spread = counted.groupBy("key").agg(
-        F.sum("n").alias("rows"), F.max(F.struct("n", "component")).alias("largest")) \
+        F.sum("n").alias("rows"), F.sum("shingles").alias("all"),
+        F.max(F.struct("n", "component", "shingles")).alias("largest")) \
         .where("rows > largest.n") \
         .select("key", F.col("largest.component").alias("main"),
-                F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("row_blocks"),
-                F.ceil((F.col("rows") - F.col("largest.n")) / BLOCK_ROWS).cast("int")
-                .alias("rest_blocks"))
-    rows = known.join(spread, "key").join(sketched.select("doc_id", "sketch"), "doc_id")
+                blocks(F.col("rows"), F.col("all")).alias("row_blocks"),
+                blocks(F.col("rows") - F.col("largest.n"),
+                       F.col("all") - F.col("largest.shingles")).alias("rest_blocks"))
+    rows = known.join(spread, "key").checkpoint()
+    wanted = rows.select("doc_id").distinct()
+    sets = texts.join(wanted, "doc_id", "left_semi").select("text") \
+        .mapInPandas(_sets, "set_key binary, shingles binary") \
+        .groupBy("set_key").agg(F.any_value("shingles").alias("shingles"))
+    full = rows.join(sets.join(classes.select("set_key", "sketch"), "set_key"), "set_key")
     spot = F.xxhash64("doc_id")
-    every = rows.select(
-        "key", "doc_id", "component", "sketch", F.lit(False).alias("rest"),
-        F.pmod(spot, "row_blocks").cast("int").alias("row_block"),
-        F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"))
-    rest = rows.where("component <> main").select(
-        "key", "doc_id", "component", "sketch", F.lit(True).alias("rest"),
-        F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)).alias("row_block"),
-        F.pmod(spot, "rest_blocks").cast("int").alias("rest_block"))
+    is_rest = F.col("component") != F.col("main")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    place = lambda rest, row, other: F.struct(
+        F.lit(rest).alias("rest"), row.cast("int").alias("row_block"),
+        other.cast("int").alias("rest_block"))
+    every = F.transform(upto("rest_blocks"), lambda b: place(False, F.pmod(spot, "row_blocks"), b))
+    seeking = F.transform(upto("row_blocks"), lambda b: place(True, b, F.pmod(spot, "rest_blocks")))
     cut = ["key", "row_block", "rest_block"]
-    return every.unionByName(rest).repartition(*cut).sortWithinPartitions(*cut) \
-        .mapInPandas(_across, "a long, b long").distinct()
+    return full.select("key", "doc_id", "component", "sketch", "shingles", F.inline(
+            F.when(is_rest, F.concat(every, seeking)).otherwise(every))) \
+        .repartition(*cut).sortWithinPartitions(*cut) \
+        .mapInPandas(_across(percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -166,18 +216,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = texts.mapInPandas(
         _signed, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary") \
         .checkpoint()
-    classes = signed.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID)).groupBy("set_key") \
-        .agg(F.min("doc_id").alias("first_id")).checkpoint()
-    firsts = signed.join(classes, (signed.set_key == classes.set_key)
-                         & (signed.doc_id == classes.first_id), "left_semi")
-    banded = firsts.select("doc_id", F.explode("bands").alias("key"))
+    # Equal sets have equal bands and sketches.
+    classes = signed.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID)) \
+        .groupBy("set_key").agg(
+            F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
+            F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")).checkpoint()
+    banded = classes.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("key"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     near = banded.repartitionByRange(n, "key", "doc_id").sortWithinPartitions("key", "doc_id") \
         .mapInPandas(_neighbours, "a long, b long").distinct().checkpoint()
     links = verified(near, texts, percent).checkpoint()
     groups = connected_components(links)
-    apart = _left_apart(banded, groups, firsts).join(near, ["a", "b"], "left_anti").checkpoint()
-    more = verified(apart, texts, percent)
+    more = _left_apart(classes, groups, texts, percent)
     groups = connected_components(links.unionByName(more))
     named = classes.join(groups, classes.first_id == groups.id, "left") \
         .select("set_key", F.coalesce("component", "first_id").alias("component_id"))
