@@ -15,6 +15,7 @@ from hashlib import sha256
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,16 @@ _RUNS = ("doc_id long, text_sha256 string, part int, first_id long, last_id long
 
 def normalised(text_col: str) -> Column:
     """The text with A-Z in lower case; null as empty."""
-    return F.translate(F.coalesce(text_col, F.lit("")), ascii_uppercase, ascii_lowercase)
+    text = F.coalesce(text_col, F.lit(""))
+    # lower() is much faster than translate(), and the same on text of ASCII alone.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
+        .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pc.ascii_lower(batch["body"])], ["doc_id", "body"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +88,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     largest = keep == "largest"
     no_id = F.lit(-2**63 if largest else 2**63 - 1)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc_id"),
-                       normalised(text_col).alias("body"))
+                       F.coalesce(text_col, F.lit("")).alias("body")) \
+        .mapInArrow(_lowered, "doc_id long, body string")
     order = [F.substring("body", 1, PREFIX), F.xxhash64("body")]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = rows.repartitionByRange(n, *order, "doc_id") \
