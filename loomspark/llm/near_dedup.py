@@ -228,7 +228,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = verified(near, texts, percent).checkpoint()
     groups = connected_components(links)
     more = _left_apart(classes, groups, texts, percent)
-    groups = connected_components(links.unionByName(more))
+    # Each id linked to its group's smallest stands for all links found before.
+    known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(known.unionByName(more))
     named = classes.join(groups, classes.first_id == groups.id, "left") \
         .select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
