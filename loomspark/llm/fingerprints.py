@@ -2,13 +2,15 @@
 
 Every five-word shingle is hashed once.  The top bits of the hash name one of 128 bins
 and the rest is its rank; a bin keeps its lowest rank.  An empty bin copies a filled one,
-chosen by a hash of the two bins, so that two texts borrow alike (optimal densification).
-A fingerprint keeps the lowest four bits of every bin as one hexadecimal digit, and
-likeness is corrected for digits that agree by chance.
+looked for at places that depend on the empty bin alone, so that two texts borrow alike
+(optimal densification).  A fingerprint keeps the lowest four bits of every bin as one
+hexadecimal digit, and likeness is corrected for digits that agree by chance.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,11 @@ from loomspark.operators.ordering import number_within
 from loomspark.session import checkpoint_root
 
 BINS = 128
-_RANK_BITS = 56                 # of 63 hash bits; the seven above name the bin
+_SHINGLE_WORDS = 5
+_RANK_BITS = 57                 # of 64 hash bits; the seven above name the bin
+_NO_RANK = 2**_RANK_BITS - 1    # the highest rank stands for an empty bin
+_EMPTY = [(b << _RANK_BITS) + _NO_RANK for b in range(-BINS // 2, BINS // 2)]
+_TRIES = 8
 _CHANCE = 1 / 16
 _NO_ID = -2**63
 
@@ -28,30 +34,38 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     counts as one shingle.
     """
     # Each step is a column of its own, so that it is computed once per row.
-    words, hashes, lowest, bins = (f"_{out_col}_{x}" for x in ("words", "hashes", "lowest", "bins"))
-    bin_of = lambda x: F.shiftright(x, _RANK_BITS)
+    words, hashes, digits = (f"_{out_col}_{x}" for x in ("words", "hashes", "digits"))
     text = F.trim(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(" \t\n\r\x0b\x0c"))
-    df = df.withColumn(words, F.split(text, r"[\x20\x09-\x0D]+"))
-    df = df.withColumn(hashes, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0))),
-        lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get(words, i + j) for j in range(5))), 1))))
-    df = df.withColumn(lowest, F.filter(
-        hashes, lambda x, i: ~bin_of(x).eqNullSafe(bin_of(F.get(hashes, i - 1)))))
-    filled = F.map_from_arrays(F.transform(lowest, bin_of), F.col(lowest))
-    borrowed = lambda b: F.array_min(F.transform(
-        lowest, lambda x: F.struct(F.xxhash64(b, bin_of(x)).alias("turn"), x.alias("value"))))["value"]
-    df = df.withColumn(bins, filled)
-    dense = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
-                        lambda b: F.coalesce(F.try_element_at(bins, b), borrowed(b)))
-    dense = F.when(F.size(lowest) == BINS, F.col(lowest)).otherwise(dense)
-    digits = F.transform(dense, lambda x: F.hex(x.bitwiseAND(F.lit(15).cast("long"))))
-    return df.withColumn(out_col, F.array_join(digits, "")).drop(words, hashes, lowest, bins)
+    df = df.withColumn(words, F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1)))
+    shingles = F.transform(firsts, lambda w, i: F.xxhash64(
+        w, *(F.get(words, i + k) for k in range(1, _SHINGLE_WORDS))))
+    # With one empty mark per bin, the first hash of each bin is its lowest rank or the mark.
+    df = df.withColumn(hashes, F.sort_array(F.concat(shingles, F.lit(_EMPTY))))
+    bin_of = lambda x: F.shiftright(x, _RANK_BITS)
+    lowest = F.filter(hashes, lambda x, i: ~bin_of(x).eqNullSafe(bin_of(F.get(hashes, i - 1))))
+    df = df.withColumn(digits, F.transform(lowest, lambda x: F.when(
+        x.bitwiseAND(F.lit(_NO_RANK)) != _NO_RANK, F.hex(x.bitwiseAND(F.lit(15).cast("long"))))))
+    place = lambda b, turn: F.pmod(F.xxhash64(b, F.lit(turn)), F.lit(BINS)).cast("int")
+    # After the last try, the first filled bin from a further place on, in a circle.
+    onward = lambda b: F.substring(F.array_join(F.slice(
+        F.concat(digits, digits), place(b, _TRIES) + 1, F.lit(BINS)), ""), 1, 1)
+    dense = F.transform(digits, lambda x, b: F.coalesce(
+        x, *(F.get(digits, place(b, turn)) for turn in range(_TRIES)), onward(b)))
+    return df.withColumn(out_col, F.array_join(dense, "")).drop(words, hashes, digits)
 
 
 def likeness(a: str, b: str) -> Column:
     """Estimated share of shingles that two fingerprinted texts have in common, 0 to 1."""
-    same = F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)),
-                           lambda i: F.substring(a, i, 1) == F.substring(b, i, 1))) / BINS
+    def different(start: int) -> Column:
+        """How many of 16 digits differ: each leaves its lowest bit set where any bit differs."""
+        x, y = (F.conv(F.substring(c, start, 16), 16, -10).cast("long") for c in (a, b))
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    same = 1 - reduce(Column.__add__, map(different, range(1, BINS, 16))) / BINS
     return F.greatest(F.lit(0.0), (same - _CHANCE) / (1 - _CHANCE))
 
 
