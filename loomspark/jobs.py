@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomspark.plans import activity, backfill, codecs, enrichment, lookups, tables
+from loomspark.plans import activity, backfill, codecs, enrichment, lookups, revenue, tables, usage
 from loomspark.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,4 +62,9 @@ JOBS: dict[str, Job] = {
     "analyze_activity": activity.analyze_activity,
     "analyze_activity_stream": stream_jobs.analyze_activity_stream,
     "running_count_changelog": activity.running_count_changelog,
+    "sessionize_activity": usage.sessionize_activity,
+    "activity_retention": usage.activity_retention,
+    "paying_account_activity": usage.paying_account_activity,
+    "monthly_revenue_movement": revenue.monthly_revenue_movement,
+    "subscription_history": revenue.subscription_history,
 }

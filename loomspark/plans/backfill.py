@@ -15,6 +15,7 @@ from loomspark.operators import latest as L
 from loomspark.operators.ordering import number_within
 from loomspark.plans import decoded_sql as D
 from loomspark.plans import inputs as I
+from loomspark.plans.enrichment import enrich_as_of_arrival
 from loomspark.session import new_run_dir
 from loomspark.sources import csv_feed as C
 
@@ -99,6 +100,27 @@ def enrich_events_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.enrich_with_current_tables(C.parse_events(lines), types, accounts, subs)
 
 
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of a folder of CSV files, as the feed loaders take them."""
+    return C.read_csv_folder(spark, folder).drop("loaded_at")
+
+
+def enrich_csv_files_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay a folder of CSV files in the order they were loaded.
+
+    Each event line meets the type, account and subscription lines of files loaded no
+    later than its own.  Lines of files loaded at the same time follow file name and line.
+    """
+    lines = C.read_csv_folder(spark, folder)
+    files = number_within(lines.select(F.lit(0).alias("all"), "file_name", "loaded_at").distinct(),
+                          ["all"], ["file_name"], "partition_id") \
+        .select("file_name", "partition_id", F.col("loaded_at").alias("log_time"))
+    arrived = lambda rows: rows.join(files, "file_name").drop("file_name") \
+        .withColumnRenamed("line_no", "log_offset")
+    return enrich_as_of_arrival(arrived(C.parse_events(lines)), arrived(C.parse_event_types(lines)),
+                                arrived(C.parse_accounts(lines)), arrived(C.parse_subscriptions(lines)))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 def _fields_sql(feed: str) -> str:

@@ -7,10 +7,11 @@ one quote.  Text fields are kept as they are, white space included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomspark.functions.time import parse_utc_timestamp
+from loomspark.sources import fs
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -26,6 +27,28 @@ FEED_FIELDS = {
 }
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of all files below a folder: ``feed, file_name, line_no, line, loaded_at``.
+
+    ``file_name`` is the path below the folder and ``feed`` its first part; ``loaded_at`` is
+    the file's modification time.  Large files are read in several splits: a line's number
+    is its place in its split plus the lines of the splits before it.
+    """
+    root = fs.absolute_path(spark, folder).rstrip("/")
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.substring(path, len(root) + 2, 2**31 - 1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("row").alias("n")) \
+        .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return lines.join(splits, ["file_name", "split"]).select(
+        F.substring_index("file_name", "/", 1).alias("feed"), "file_name",
+        (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "line", "loaded_at")
+
+
 def _fields(lines: DataFrame, feed: str) -> DataFrame:
     names = FEED_FIELDS[feed]
     schema = ", ".join(f"{n} string" for n in names)

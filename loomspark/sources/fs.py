@@ -12,6 +12,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, p = _fs(spark, path)

@@ -2,10 +2,12 @@
 
 import csv
 import datetime as dt
+import os
 import re
 
 from conftest import sf_dir
 from loomspark.plans import backfill, inputs
+from loomspark.sources.csv_feed import read_csv_folder
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 
@@ -58,3 +60,20 @@ def test_backfill_sequence(spark):
         feed_lines = sorted((l.file_name, l.line_no) for l in lines if l.feed == topic)
         assert sorted(r.seq for r in rows) == list(range(1, len(feed_lines) + 1))
     assert set(by_topic) == {"accounts", "subscriptions", "event_types", "events"}
+
+
+def test_folder_lines_are_numbered_across_splits(spark, scratch):
+    lines = [f"{i},name {i}" if i % 7 else "" for i in range(5_000)]
+    os.makedirs(f"{scratch}/event_types")
+    with open(f"{scratch}/event_types/a+b 1.csv", "w", newline="") as out:
+        out.write("\r\n".join(lines) + "\r\n")
+    open(f"{scratch}/event_types/empty.csv", "w").close()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        read = read_csv_folder(spark, scratch)
+        assert read.select("line").rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.line, r.feed, r.file_name) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, x, "event_types", "event_types/a+b 1.csv") for i, x in enumerate(lines)]

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from loomspark.plans import activity, backfill, codecs, enrichment, lake, lookups, tables
+from loomspark.plans import (activity, backfill, codecs, enrichment, lake, lookups, revenue, tables,
+                             usage)
 from loomspark.streaming import jobs
 
 CASES = [
@@ -45,6 +46,11 @@ CASES = [
     (backfill.load_events_csv, backfill.LOAD_EVENTS_CSV_SQL),
     (backfill.enrich_events_from_csv, backfill.ENRICH_EVENTS_FROM_CSV_SQL),
     (backfill.backfill_topics, backfill.BACKFILL_TOPICS_SQL),
+    (usage.sessionize_activity, usage.SESSIONIZE_ACTIVITY_SQL),
+    (usage.activity_retention, usage.ACTIVITY_RETENTION_SQL),
+    (usage.paying_account_activity, usage.PAYING_ACCOUNT_ACTIVITY_SQL),
+    (revenue.monthly_revenue_movement, revenue.MONTHLY_REVENUE_MOVEMENT_SQL),
+    (revenue.subscription_history, revenue.SUBSCRIPTION_HISTORY_SQL),
     (jobs.lake_report, lake.LAKE_REPORT_SQL),
     (jobs.join_accounts_subscriptions, lake.JOIN_ACCOUNTS_SUBSCRIPTIONS_SQL),
     (jobs.ingest_subscriptions, codecs.INGEST_SUBSCRIPTIONS_SQL),
