@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SAMPLES = 2
-_KEPT_WORDS = 200_000
+_KEPT_CHARS = 200_000     # of remembered words; each takes just under a kilobyte
 _HOPELESS = 40.0          # noise exceeds this with probability 4e-18
 _CHUNK = re.compile("▁*[^▁]+|▁+")
 
@@ -44,6 +44,7 @@ class Pieces:
                                                      or self.model.is_unknown(i))}
         self._longest = max(map(len, self._scores))
         self._words: dict[str, list] = {}
+        self._kept = 0
 
     def _spelled(self, char: str) -> tuple[tuple[int, ...], float]:
         ids = tuple(self._bytes[f"<0x{b:02X}>"] for b in char.encode("utf-8", "replace"))
@@ -71,9 +72,11 @@ class Pieces:
             chances = [w / total for w in weights]
             nodes[i] = (list(accumulate(chances)), chances, [o[1] for o in options],
                         [o[2] for o in options])
-        if len(self._words) >= _KEPT_WORDS:
+        if self._kept + n > _KEPT_CHARS:
             self._words.clear()
+            self._kept = 0
         self._words[word] = nodes
+        self._kept += n
         return nodes
 
     def sample(self, text: str, k: int, seed: int) -> list[tuple[list[int], float, float]]:
