@@ -20,12 +20,38 @@ _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*+")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?=\x20?[A-Z0-9]{4})")      # country, check digits
 _NATIONAL = re.compile(r"[0-9]{2}[\x20.-][0-9]{4}")      # part of both forms below
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+-])(?<![0-9][\x20.])\(?0?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}"
                           r"(?![\x20.-]?[0-9])")
 
+# Characters of an account number by country.
+_IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}.items() for country in countries.split()}
+# The rest of a number of each length, in groups of four.
+_IBAN_RESTS = {n: re.compile(r"(?:\x20?[A-Z0-9]{4}){%d}" % (n // 4 - 1)
+                             + (r"\x20?[A-Z0-9]{%d}" % (n % 4) if n % 4 else "") + r"\b")
+               for n in range(34, 14, -1)}
+
 # Base score, words nearby that raise it, words nearby that lower it.
 _SCORES = {
     "iban": (0.9, "iban bank account konto compte cuenta", "example sample"),
@@ -63,6 +89,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = at + 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers whose check digits hold, at their country's length.
+
+    What follows a number can look like more of it, such as a bank code in capitals.
+    For countries without a known length, every end of a word is tried, the last first.
+    """
+    free = 0
+    for head in _IBAN.finditer(text):
+        if head.start() < free:
+            continue
+        known = _IBAN_LENGTHS.get(head[0][:2])
+        for n in [known] if known else _IBAN_RESTS:
+            rest = _IBAN_RESTS[n].match(text, head.end())
+            if rest and mod_97((head[0] + rest[0]).replace(" ", "")):
+                yield head.start(), rest.end()
+                free = rest.end()
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -91,8 +136,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text)
                   if 10 <= len(_digits(m[0])) <= 15]
 
-    more = [("iban", *m.span()) for m in _IBAN.finditer(text)
-            if 15 <= len(n := m[0].replace(" ", "")) <= 34 and mod_97(n)]
+    more = [("iban", a, b) for a, b in _ibans(text)]
     if _NATIONAL.search(text):
         more += [("ssn", *m.span()) for m in _SSN.finditer(text)]
         more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]

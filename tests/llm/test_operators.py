@@ -185,6 +185,16 @@ def test_personal_data():
     assert pii.find_spans("9" * 200_000) == pii.find_spans("a" * 200_000) == pii.find_spans(None) == []
 
 
+@pytest.mark.parametrize("number, after", [
+    ("BE68 5390 0754 7034", " BIC GEBABEBB"), ("AT61 1904 3002 3457 3201", " BIC"),
+    ("ES91 2100 0418 4502 0005 1332", " CAIXESBB"), ("BE68539007547034", " BE68539007547034")])
+def test_account_number_before_capitals(number, after):
+    # Published example numbers.
+    spans = pii.find_spans(f"Pay to {number}{after} today")
+    assert ("iban", 7, 7 + len(number)) in spans
+    assert number not in pii.redacted(number + after, pii.find_spans(number + after))
+
+
 def test_personal_data_odd_rows(odd, none):
     assert pii.personal_data(odd).where("size(spans) = 0").count() == odd.count()
     assert sorted(map(str, pii.without_personal_data(odd).collect())) == sorted(map(str, odd.collect()))
