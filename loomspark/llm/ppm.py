@@ -5,9 +5,9 @@ The model is a trie of byte contexts.  A byte seen after the longest known conte
 predicted there; otherwise the context pays an escape, estimated from how many different
 bytes followed it, and the next shorter context decides among the bytes not excluded by
 the longer one.  A shorter context counts a byte once for each longer context that it
-stands in (update exclusion).  All byte strings of the training texts are counted.  Strings rarer than
-one in two million training bytes are left to their shorter context, so the trie that all
-tasks hold has at most two million entries per order, whatever the corpus.
+stands in (update exclusion).  All byte strings of the training texts count, however rare.
+The trie is a table for each length of string, spread over the cluster; a text's strings
+are joined with them, so no machine holds the model.
 """
 
 from __future__ import annotations
@@ -17,21 +17,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomspark.llm.text import lowered, word_hashes
 from loomspark.session import checkpoint_root, new_run_dir
 
 ORDER = 5                     # longest context, in bytes
-RAREST = 2**-21               # share of the training bytes that an entry needs
 END = b"\xff"                 # closes a text, and stands before its first byte
 _COUNTED = 4_000_000          # byte strings merged at once
-_BLOCK_BYTES = 8_000_000      # texts whose words are looked up together
-
-
-def _mask(length: int) -> np.uint64:
-    return np.uint64(2 ** (8 * length) - 1)
+_BLOCK_BYTES = 8_000_000      # texts whose words and strings are looked up together
 
 
 def _strings(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,20 +46,18 @@ def _strings(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarra
     return code[inside], sizes
 
 
-def _count_strings(order: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                new, _ = _strings(batch["text"].slice(i, 500).to_pylist(), order)
-                new, n = np.unique(new, return_counts=True)
-                codes, counts = np.concatenate([codes, new]), np.concatenate([counts, n])
-                if len(codes) > _COUNTED:
-                    codes, counts = _merged(codes, counts)
-        codes, counts = _merged(codes, counts)
-        yield pa.RecordBatch.from_pydict({"code": pa.array(codes.view(np.int64)),
-                                          "n": pa.array(counts)})
-    return count
+def _counted_strings(texts: list[str | None], learned: np.ndarray,
+                     order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct strings of the texts, and how often each is in those to learn from."""
+    codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for i in range(0, len(texts), 500):
+        new, sizes = _strings(texts[i:i + 500], order)
+        new, at = np.unique(new, return_inverse=True)
+        n = np.bincount(at, np.repeat(learned[i:i + 500], sizes), len(new)).astype(np.int64)
+        codes, counts = np.concatenate([codes, new]), np.concatenate([counts, n])
+        if len(codes) > _COUNTED:
+            codes, counts = _merged(codes, counts)
+    return _merged(codes, counts)
 
 
 def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,66 +67,49 @@ def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-class Trie:
-    """Log10 probabilities of bytes after contexts of each length, and of escapes."""
-
-    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
-        self.entries, self.bytes, self.contexts, self.escapes = [], [], [], []
-        shorter = None
-        for k, (codes, n) in enumerate(counted):
-            contexts, at = np.unique(codes >> np.uint64(8), return_inverse=True)
-            seen = np.bincount(at, minlength=len(contexts))
-            chance = n / (np.bincount(at, n, len(contexts)) + seen)[at]
-            left = 1 - np.bincount(at, chance, len(contexts))
-            if k:
-                below = shorter[self.entries[-1].get_indexer(codes & _mask(k))]
-                open_below = 1 - np.bincount(at, below, len(contexts))
-            else:
-                open_below = 256.0 - seen
-            self.entries.append(pd.Index(codes))
-            self.contexts.append(pd.Index(contexts))
-            self.bytes.append(np.log10(chance))
-            self.escapes.append(np.log10(left / np.maximum(open_below, 1e-12)))
-            shorter = chance
-
-    def chances(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of the lowest byte of each number after the bytes above it."""
-        out, left = np.zeros(len(codes)), np.arange(len(codes))
-        for k in range(len(self.entries) - 1, -1, -1):
-            code = codes[left] & _mask(k + 1)
-            at = self.entries[k].get_indexer(code)
-            hit = at >= 0
-            out[left[hit]] += self.bytes[k][at[hit]]
-            left, code = left[~hit], code[~hit]
-            at = self.contexts[k].get_indexer(code >> np.uint64(8))
-            out[left[at >= 0]] += self.escapes[k][at[at >= 0]]
-        if not len(self.entries[0]):
-            out[:] = -np.log10(256)
-        return out
-
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Log10 probability of each text and its end."""
-        codes, sizes = _strings(texts, len(self.entries) - 1)
-        return np.add.reduceat(self.chances(codes), np.cumsum(sizes) - sizes)
-
-
-def learn_trie(texts: DataFrame, order: int = ORDER, rarest: float = RAREST) -> Trie:
-    """Count every byte string of ``texts`` (column ``text``) and build the model."""
-    level = texts.select("text").mapInArrow(_count_strings(order), "code long, n long") \
-        .groupBy("code").agg(F.sum("n").alias("n")).withColumn("times", F.col("n")).checkpoint()
-    total = level.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for k in range(order, -1, -1):
-        kept = level.where(F.col("n") >= rarest * total).select("code", "times").toPandas()
-        levels.insert(0, (kept["code"].to_numpy(np.int64).view(np.uint64),
-                          kept["times"].to_numpy(float)))
-        level = level.groupBy(F.col("code").bitwiseAND(F.lit(int(_mask(k)))).alias("code")) \
-            .agg(F.sum("n").alias("n"), F.count("*").alias("times")).checkpoint()
-    return Trie(levels)
-
-
-def _indexer(trie: Trie):
-    """Packs blocks of texts: each block's distinct words, and which of them every text holds."""
+def _written(table: DataFrame, path: str) -> DataFrame:
+    """The table, read back from compressed files; checkpoints take several times the room."""
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def string_chances(strings: DataFrame, order: int = ORDER) -> DataFrame:
+    """Probability of the last byte of each string after the ``order`` bytes before it.
+
+    ``strings`` has distinct strings as numbers (``code``, the last byte lowest) and how
+    often each was learned (``n``, also 0).  Returns ``code, chance``.
+    """
+    path = new_run_dir(strings.sparkSession, "byte-strings")
+    levels = [_written(strings.select("code", F.col("n").alias("times")), f"{path}/{order}")]
+    for k in range(order, 0, -1):
+        shorter = F.col("code").bitwiseAND(F.lit(2 ** (8 * k) - 1)).alias("code")
+        levels.append(_written(levels[-1].groupBy(shorter).agg(
+            F.sum((F.col("times") > 0).cast("long")).alias("times")), f"{path}/{k - 1}"))
+    chances = None
+    for k, level in enumerate(reversed(levels)):
+        if k:
+            low = F.col("code").bitwiseAND(F.lit(2 ** (8 * k) - 1))
+            level = level.withColumn("low", low).join(
+                chances.select(F.col("code").alias("low"), F.col("chance").alias("below")), "low")
+        else:
+            level = level.withColumn("below", F.lit(1 / 256))
+        # At most 256 strings share a context, whatever the texts.
+        context = Window.partitionBy(F.shiftrightunsigned("code", 8))
+        known = F.col("times") > 0
+        level = level.select(
+            "code", "times", "below", F.sum("times").over(context).alias("sum"),
+            F.sum(known.cast("long")).over(context).alias("seen"),
+            F.sum(F.when(known, F.col("below")).otherwise(0.0)).over(context).alias("excluded"))
+        escape = F.col("seen") / (F.col("sum") + F.col("seen")) / F.greatest(1 - F.col("excluded"), F.lit(1e-12))
+        chances = level.select("code", F.when(known, F.col("times") / (F.col("sum") + F.col("seen")))
+                               .when(F.col("seen") > 0, escape * F.col("below"))
+                               .otherwise(F.col("below")).alias("chance"))
+    return chances
+
+
+def _indexer(order: int):
+    """Packs blocks of texts: the rows as compressed bytes, for they are shuffled, and
+    the distinct words and strings with their counts in the texts to learn from."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, number = [], 0, 0
 
@@ -142,19 +118,21 @@ def _indexer(trie: Trie):
             texts = docs["text"].to_pylist()
             words, at = word_hashes([lowered(t) for t in texts])
             distinct, index = np.unique(words, return_inverse=True)
-            learned = np.repeat(~docs["held_out"].to_numpy(), np.diff(at))
-            scores = np.concatenate([trie.scores(texts[i:i + 200]) for i in range(0, len(texts), 200)])
+            training = ~docs["held_out"].to_numpy()
+            learned = np.repeat(training, np.diff(at))
+            codes, times = _counted_strings(texts, training, order)
             part = docs["part"][0].as_py()
-            one = lambda column, kind: pa.array([column], pa.list_(kind))
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(docs)
+            one = lambda column: pa.array([column], pa.list_(pa.int64()))
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([part * 2**20 + number], pa.int64()),
-                "doc_id": one(docs["doc_id"].to_pylist(), pa.int64()),
-                "held_out": one(docs["held_out"].to_pylist(), pa.bool_()),
-                "n_words": one(np.diff(at), pa.int64()),
-                "score": one(scores, pa.float64()),
-                "index": pa.array([index.astype("<i4").tobytes()], pa.binary()),
-                "word": one(distinct.view(np.int64), pa.int64()),
-                "n": one(np.bincount(index[learned], minlength=len(distinct)), pa.int64())})
+                "rows": pa.array([packed.getvalue().to_pybytes()], pa.binary()),
+                "ends": pa.array([training.sum()], pa.int64()),
+                "word": one(distinct.view(np.int64)),
+                "n": one(np.bincount(index[learned], minlength=len(distinct))),
+                "code": one(codes.view(np.int64)), "times": one(times)})
 
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
@@ -168,24 +146,33 @@ def _indexer(trie: Trie):
     return pack
 
 
-def _word_scorer(tokens: int, distinct: int, ends: int):
+def _scorer(tokens: int, distinct: int, ends: int, order: int):
     scale = np.log10(tokens + 0.1 * (distinct + 1))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        at = right["at"].to_numpy()
-        count = np.zeros(len(at), np.int64)
-        count[at] = right["total"].to_numpy()
-        row = {c: left[c][0].values for c in ("doc_id", "held_out", "n_words", "score")}
-        n = row["n_words"].to_numpy()
-        found = count[np.frombuffer(left["index"][0].as_py(), "<i4")]
-        text = np.repeat(np.arange(len(n)), n)
-        base = np.bincount(text, np.log10(found + 0.1), len(n)) + np.log10(ends + 0.1)
+        is_word, key, value = (right[c].to_numpy() for c in ("is_word", "key", "value"))
+        key = key.view(np.uint64)
+        words, logs = pd.Index(key[is_word]), np.log10(value[is_word] + 0.1)
+        known = value[is_word] > 0
+        strings, chances = pd.Index(key[~is_word]), np.log10(value[~is_word])
+        docs = pa.ipc.open_stream(left["rows"][0].as_py()).read_all()
+        parts = []
+        for i in range(0, len(docs), 200):
+            texts = docs["text"].slice(i, 200).to_pylist()
+            hashes, at = word_hashes([lowered(t) for t in texts])
+            at, n = words.get_indexer(hashes), np.diff(at)
+            text = np.repeat(np.arange(len(n)), n)
+            codes, sizes = _strings(texts, order)
+            parts.append((n, np.bincount(text, known[at], len(n)), np.bincount(text, logs[at], len(n)),
+                          np.add.reduceat(chances[strings.get_indexer(codes)], np.cumsum(sizes) - sizes)))
+        n, n_known, base, scores = map(np.concatenate, zip(*parts))
         return pa.table({
-            "doc_id": row["doc_id"], "held_out": row["held_out"],
+            "doc_id": docs["doc_id"], "held_out": docs["held_out"],
             "n_tokens": pa.array(n + 1, pa.int64()),
-            "n_known": pa.array(np.bincount(text, found > 0, len(n)).astype(np.int64) + (ends > 0)),
+            "n_known": pa.array(n_known.astype(np.int64) + (ends > 0)),
             "train_tokens": pa.array(np.full(len(n), tokens, np.int64)),
-            "base_score": pa.array(base - (n + 1) * scale), "score": row["score"]})
+            "base_score": pa.array(base + np.log10(ends + 0.1) - (n + 1) * scale),
+            "score": pa.array(scores)})
     return score
 
 
@@ -205,21 +192,25 @@ def language_scores(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    trie = learn_trie(rows.where("not held_out"), order)
     path = new_run_dir(spark, "language-scores")
     rows.withColumn("part", F.spark_partition_id()).mapInArrow(
-        _indexer(trie), "block long, doc_id array<long>, held_out array<boolean>, "
-        "n_words array<long>, score array<double>, index binary, word array<long>, n array<long>") \
+        _indexer(order), "block long, rows binary, ends long, word array<long>, n array<long>, "
+        "code array<long>, times array<long>") \
         .write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    words = spark.read.parquet(path).select("block", F.posexplode(F.arrays_zip("word", "n")).alias("at", "w")) \
-        .select("block", "at", F.col("w.word").alias("word"), F.col("w.n").alias("n"))
+    words = spark.read.parquet(path).select("block", F.explode(F.arrays_zip("word", "n")).alias("w")) \
+        .select("block", F.col("w.word").alias("word"), F.col("w.n").alias("n"))
+    strings = spark.read.parquet(path).select("block", F.explode(F.arrays_zip("code", "times")).alias("s")) \
+        .select("block", F.col("s.code").alias("code"), F.col("s.times").alias("times"))
+    chances = string_chances(strings.groupBy("code").agg(F.sum("times").alias("n")), order)
     totals = words.groupBy("word").agg(F.sum("n").alias("total")).checkpoint()
-    ends = blocks.select(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
+    ends = blocks.agg(F.sum("ends")).first()[0] or 0
     known = totals.where("total > 0").agg(F.count("*").alias("n"), F.sum("total").alias("sum")).first()
-    scorer = _word_scorer((known["sum"] or 0) + ends, known["n"] + (ends > 0), ends)
-    counted = words.select("block", "at", "word").join(totals, "word").select("block", "at", "total")
-    texts = blocks.drop("word", "n")
-    return texts.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    scorer = _scorer((known["sum"] or 0) + ends, known["n"] + (ends > 0), ends, order)
+    found = words.join(totals, "word").select(
+        "block", F.lit(True).alias("is_word"), F.col("word").alias("key"),
+        F.col("total").cast("double").alias("value")).union(
+        strings.join(chances, "code").select("block", F.lit(False), "code", "chance"))
+    return blocks.select("block", "rows").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         scorer, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -18,7 +19,7 @@ from loomspark.llm.exact_dedup import exact_duplicates
 from loomspark.llm.fingerprints import compare_with_edits
 from loomspark.llm.near_dedup import near_duplicates
 from loomspark.llm.packing import Schedule, pack
-from loomspark.llm.ppm import learn_trie, language_scores
+from loomspark.llm.ppm import language_scores, string_chances
 from loomspark.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
 from loomspark.llm.sharding import stratified_shards
 
@@ -230,15 +231,28 @@ def test_toxicity_learns_from_labels(spark, odd, none):
 
 
 def test_language_scores_form_a_distribution(spark):
-    texts = spark.createDataFrame([("abracadabra",), ("abba baab",), (None,)], "text string")
-    trie = learn_trie(texts, order=3)
+    learned = Counter()
+    for text in (b"abracadabra", b"abba baab", b""):
+        padded = b"\xff" * 3 + text + b"\xff"
+        learned.update(padded[i:i + 4] for i in range(len(text) + 1))
+    contexts = (b"abra", b"ab", b"zz")
+    asked = {(b"\0\0" + c + bytes([x]))[-4:] for c in contexts for x in range(256)}
+    rows = [(int.from_bytes(s, "big"), learned[s]) for s in asked | set(learned)]
+    chances = dict(string_chances(spark.createDataFrame(rows, "code long, n long"), order=3).collect())
     # Over all continuations of a context, the probabilities of the next byte sum to one.
-    for context in (b"abra", b"ab", b"zz"):
-        total = 0.0
-        for byte in range(256):
-            codes = np.array([int.from_bytes((context + bytes([byte]))[-4:], "big")], np.uint64)
-            total += 10 ** trie.chances(codes)[0]
-        assert total == pytest.approx(1.0)
+    for c in contexts:
+        assert sum(chances[int.from_bytes((b"\0\0" + c + bytes([x]))[-4:], "big")]
+                   for x in range(256)) == pytest.approx(1.0)
+
+
+def test_rare_strings_of_a_large_corpus_count(spark):
+    # Among three million bytes, a word seen once still makes its repetition likely.
+    rows = [(i, "common words again and again " * 1000, False) for i in range(104)]
+    rows += [(200, "zyxwvut", False), (201, "zyxwvut", True), (202, "zywxvut", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in language_scores(docs, "held_out").where("doc_id >= 200").collect()}
+    assert score[200] == score[201] > -9
+    assert score[202] < score[201] - 3
 
 
 def test_language_scores_odd_rows(odd, none):
