@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,6 +48,7 @@ TEMPLATES = [
 ]
 
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+_WORD_AS_WRITTEN = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 # Sentences, lines and paragraphs can each hold a notice.
 _CUTS = (re.compile(r"(?<=[.!?:;])\s+|\n+"), re.compile(r"\n+"), re.compile(r"\n\s*\n"))
 
@@ -55,8 +58,25 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
-_KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
-_STARTS = {w for _, pairs in _KNOWN for w in pairs}
+# Name, bigrams and number of words but one of each template.
+_KNOWN = [(name, bigrams(text), len(_WORD.findall(text.lower())) - 1) for name, text in TEMPLATES]
+
+
+def _seeds(least: float) -> dict[tuple[str, str], list[int]]:
+    """Templates by bigrams of which every passage that is like them has at least one.
+
+    Such a passage has ``least / (2 - least)`` of a template's bigrams, so one more than
+    it may lack are enough.  The longest are taken, as they are rare in other texts.
+    """
+    found = defaultdict(list)
+    for i, (_, pairs, _) in enumerate(_KNOWN):
+        lacking = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
+        for pair in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[:lacking + 1]:
+            found[pair].append(i)
+    return dict(found)
+
+
+_SEEDS = {LEAST: _seeds(LEAST)}
 
 
 def _passages(text: str) -> Iterator[tuple[int, int]]:
@@ -70,36 +90,62 @@ def _passages(text: str) -> Iterator[tuple[int, int]]:
     return iter(sorted(seen))
 
 
+def _windows(pairs: list[tuple[str, str]], template: frozenset, size: int,
+             least: float) -> Iterator[tuple[float, int, int]]:
+    """Dice coefficient, first and last bigram of each run of ``size`` bigrams that is
+    like the template enough."""
+    inside, shared, size = Counter(), 0, min(size, len(pairs))
+    for i, pair in enumerate(pairs):
+        inside[pair] += 1
+        shared += inside[pair] == 1 and pair in template
+        if i >= size:
+            gone = pairs[i - size]
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+                shared -= gone in template
+        if i >= size - 1 and (dice := 2 * shared / (len(inside) + len(template))) >= least:
+            yield dice, i - size + 1, i
+
+
 def find_licenses(text: str | None, least: float = LEAST) -> list[tuple[str, float, int, int]]:
     """``license, dice, start, end`` of every passage that is like a template enough.
 
-    A passage is compared only with templates of a size at which the coefficient can
-    still reach ``least``: the smaller set has at least ``least / (2 - least)`` of the
-    larger one's bigrams.  Of passages inside each other, the closest match stays.
+    Passages are sentences, lines, paragraphs, and all runs of as many words as the
+    template has, wherever they begin.  Only templates of which the text has
+    ``least / (2 - least)`` of the bigrams can reach ``least``.  Of passages that
+    overlap, the closest match stays.
     """
     text, bound, found = text or "", least / (2 - least), []
-    shortest = min(len(t) for _, t in _KNOWN) * bound
-    longest = max(len(t) for _, t in _KNOWN) / bound
+    words = _WORD.findall(text.lower())
+    seeds = _SEEDS.get(least) or _SEEDS.setdefault(least, _seeds(least))
+    pairs = set(zip(words, words[1:]))
+    hits = seeds.keys() & pairs
+    known = [_KNOWN[i] for i in sorted({i for h in hits for i in seeds[h]})
+             if len(_KNOWN[i][1] & pairs) >= bound * len(_KNOWN[i][1]) - 1e-9]
+    if not known:
+        return []
     for start, end in _passages(text):
-        # A passage of n bigrams has at least 2n + 1 characters.
-        if end - start < 2 * shortest + 1:
-            continue
-        words = _WORD.findall(text[start:end].lower())
-        pairs = set(zip(words, words[1:]))
-        if not shortest <= len(pairs) <= longest or pairs.isdisjoint(_STARTS):
-            continue
-        n = len(pairs)
-        scored = [(2 * len(pairs & t) / (n + len(t)), name) for name, t in _KNOWN
+        inside = bigrams(text[start:end])
+        n = len(inside)
+        scored = [(2 * len(inside & t) / (n + len(t)), name) for name, t, _ in known
                   if bound * n <= len(t) <= n / bound]
         dice, name = max(scored, default=(0.0, ""))
         if dice >= least:
-            found.append((name, dice, start, end))
-    found.sort(key=lambda f: (-f[1], f[3] - f[2], f[2]))
-    kept: list[tuple[str, float, int, int]] = []
-    for f in found:
-        if all(f[3] <= k[2] or k[3] <= f[2] for k in kept):
-            kept.append(f)
-    return sorted(kept, key=lambda f: f[2])
+            found.append((-dice, False, end - start, start, name))
+    places = [m.span() for m in _WORD_AS_WRITTEN.finditer(text)]
+    words = [text[a:b].lower() for a, b in places]
+    in_order = list(zip(words, words[1:]))
+    for name, template, size in known:
+        for dice, first, last in _windows(in_order, template, size, least):
+            start, end = places[first][0], places[last + 1][1]
+            found.append((-dice, True, end - start, start, name))
+    kept: list[tuple[int, int, str, float]] = []
+    for dice, _, length, start, name in sorted(found):
+        at = bisect(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or start + length <= kept[at][0]):
+            insort(kept, (start, start + length, name, -dice))
+    return [(name, dice, start, end) for start, end, name, dice in kept]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

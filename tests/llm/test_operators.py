@@ -273,6 +273,19 @@ def test_licenses(odd, none):
     assert licenses.license_notices(none).count() == 0
 
 
+def test_licenses_inside_longer_passages():
+    text = "This software is released under the MIT license, see LICENSE for details."
+    assert [(n, text[a:b]) for n, _, a, b in licenses.find_licenses(text)] == [
+        ("MIT", "released under the MIT license")]
+    header = ("/*\n * This program is free software: you can redistribute it and/or modify\n"
+              " * it under the terms of the GNU General Public License as published by\n"
+              " * the Free Software Foundation, either version 3 of the License, or\n"
+              " * (at your option) any later version.\n *\n"
+              " * This program is distributed in the hope that it will be useful,\n"
+              " * but WITHOUT ANY WARRANTY.\n */\nint main() {}\n")
+    assert [f[0] for f in licenses.find_licenses(header)] == ["GPL-3.0-or-later"]
+
+
 def test_segmentations_round_trip(odd, none):
     model = tokenizer("piece_bpe_32k.model")
     samples = sample_segmentations(odd.where("doc_id <> 13"), model).persist()
