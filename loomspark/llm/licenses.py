@@ -6,6 +6,7 @@ import re
 from bisect import bisect, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,10 +29,6 @@ TEMPLATES = [
                    "this file except in compliance with the License."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under "
-                         "the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later "
-                         "version."),
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -45,8 +42,34 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License v1.0 which accompanies this distribution, and is available at "
+                "http://www.eclipse.org/legal/epl-v10.html"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
 ]
 
+# The standard headers of the GNU licences differ in the licence's name and version.
+for _name, _work, _title, _version in [
+        ("GPL-1.0", "program", "General", "1"), ("GPL-2.0", "program", "General", "2"),
+        ("GPL-3.0", "program", "General", "3"), ("LGPL-2.0", "library", "Library General", "2"),
+        ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"),
+        ("AGPL-3.0", "program", "Affero General", "3")]:
+    _grant = (f"This {_work} is free software: you can redistribute it and/or modify it under the terms "
+              f"of the GNU {_title} Public License")
+    TEMPLATES += [
+        (f"{_name}-or-later", f"{_grant} as published by the Free Software Foundation, either version "
+                              f"{_version} of the License, or (at your option) any later version."),
+        (f"{_name}-only", f"{_grant} as published by the Free Software Foundation, version {_version} "
+                          "of the License."),
+        (f"{_name}-only", f"{_grant} version {_version} as published by the Free Software Foundation.")]
+
+# Complete texts.  Those of the GNU licences do not say whether later versions apply.
+_NOTICES = len(TEMPLATES)
+TEMPLATES += sorted((f.name.removesuffix(".txt"), f.read_text("utf-8"))
+                    for f in files("loomspark.llm").joinpath("license_texts").iterdir()
+                    if f.name.endswith(".txt"))
+
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _WORD_AS_WRITTEN = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 # Sentences, lines and paragraphs can each hold a notice.
@@ -58,8 +81,9 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
-# Name, bigrams and number of words but one of each template.
-_KNOWN = [(name, bigrams(text), len(_WORD.findall(text.lower())) - 1) for name, text in TEMPLATES]
+# Name, bigrams, number of words but one, and whether it is a notice, of each template.
+_KNOWN = [(name, bigrams(text), len(_WORD.findall(text.lower())) - 1, i < _NOTICES)
+          for i, (name, text) in enumerate(TEMPLATES)]
 
 
 def _seeds(least: float) -> dict[tuple[str, str], list[int]]:
@@ -69,7 +93,7 @@ def _seeds(least: float) -> dict[tuple[str, str], list[int]]:
     it may lack are enough.  The longest are taken, as they are rare in other texts.
     """
     found = defaultdict(list)
-    for i, (_, pairs, _) in enumerate(_KNOWN):
+    for i, (_, pairs, *_) in enumerate(_KNOWN):
         lacking = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
         for pair in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[:lacking + 1]:
             found[pair].append(i)
@@ -114,7 +138,7 @@ def find_licenses(text: str | None, least: float = LEAST) -> list[tuple[str, flo
     Passages are sentences, lines, paragraphs, and all runs of as many words as the
     template has, wherever they begin.  Only templates of which the text has
     ``least / (2 - least)`` of the bigrams can reach ``least``.  Of passages that
-    overlap, the closest match stays.
+    overlap, the closest match stays, but complete texts go before the notices in them.
     """
     text, bound, found = text or "", least / (2 - least), []
     words = _WORD.findall(text.lower())
@@ -128,20 +152,20 @@ def find_licenses(text: str | None, least: float = LEAST) -> list[tuple[str, flo
     for start, end in _passages(text):
         inside = bigrams(text[start:end])
         n = len(inside)
-        scored = [(2 * len(inside & t) / (n + len(t)), name) for name, t, _ in known
+        scored = [(2 * len(inside & t) / (n + len(t)), name, notice) for name, t, _, notice in known
                   if bound * n <= len(t) <= n / bound]
-        dice, name = max(scored, default=(0.0, ""))
+        dice, name, notice = max(scored, default=(0.0, "", True))
         if dice >= least:
-            found.append((-dice, False, end - start, start, name))
+            found.append((notice, -dice, False, end - start, start, name))
     places = [m.span() for m in _WORD_AS_WRITTEN.finditer(text)]
     words = [text[a:b].lower() for a, b in places]
     in_order = list(zip(words, words[1:]))
-    for name, template, size in known:
+    for name, template, size, notice in known:
         for dice, first, last in _windows(in_order, template, size, least):
             start, end = places[first][0], places[last + 1][1]
-            found.append((-dice, True, end - start, start, name))
+            found.append((notice, -dice, True, end - start, start, name))
     kept: list[tuple[int, int, str, float]] = []
-    for dice, _, length, start, name in sorted(found):
+    for _, dice, _, length, start, name in sorted(found):
         at = bisect(kept, (start,))
         if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or start + length <= kept[at][0]):
             insort(kept, (start, start + length, name, -dice))

@@ -286,6 +286,18 @@ def test_licenses_inside_longer_passages():
     assert [f[0] for f in licenses.find_licenses(header)] == ["GPL-3.0-or-later"]
 
 
+def test_license_versions_and_complete_texts():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of "
+              "the GNU General Public License as published by the Free Software Foundation; either version "
+              "2 of the License, or (at your option) any later version.")
+    assert [f[0] for f in licenses.find_licenses(header)] == ["GPL-2.0-or-later"]
+    for name, text in licenses.TEMPLATES:
+        found = licenses.find_licenses(f"Copyright 2020 A. Writer\n\n{text}\n\nOther words follow here.")
+        assert [f[0] for f in found] == [name]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "Unlicense"} <= {
+        name for name, text in licenses.TEMPLATES if len(text) > 1000}
+
+
 def test_segmentations_round_trip(odd, none):
     model = tokenizer("piece_bpe_32k.model")
     samples = sample_segmentations(odd.where("doc_id <> 13"), model).persist()
