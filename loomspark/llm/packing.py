@@ -1,11 +1,9 @@
 """Packing token streams into windows that follow the corpus's source mixture.
 
-Every source is a queue of its documents' tokens.  A deficit round-robin hands out
-windows in small quanta: the next quantum goes to the queue that lags most behind its
-share of all tokens.  What a queue is owed after one window counts in the next, across
-windows and tasks alike.  That order has a closed form: quantum ``j`` of a queue of
-``n`` falls due at ``(j + 1/2) / n``, and its turn is the number of quanta due before.
-So every task places its own documents, given only each queue's length.
+Every source is a queue of its documents' tokens, cut into small quanta.  Quanta fall due
+in even steps from the beginning to the end of the whole, and are sorted by that time over
+the cluster; a running sum of their lengths gives each token its place.  Each source's
+steps begin at an offset of its own, so that small sources do not all fall due together.
 """
 
 from __future__ import annotations
@@ -20,9 +18,8 @@ from pyspark.sql import functions as F
 from loomspark.llm.tokens import WordEncoder
 from loomspark.session import checkpoint_root, new_run_dir
 
-QUEUES = 1024        # sources are hashed to at most this many queues
 QUANTUM = 256
-_ENCODED = "doc_id long, queue int, ids binary, part int, start long"
+_ENCODED = "doc_id long, queue string, ids binary, part int, row long, start long"
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
            "sequence_id long, offset long")
 
@@ -31,7 +28,7 @@ def _encoder(path: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sent = WordEncoder(path), {}
+        encoder, sent, row = WordEncoder(path), {}, 0
         for rows in batches:
             for i in range(0, rows.num_rows, 500):
                 batch = rows.slice(i, 500)
@@ -43,39 +40,23 @@ def _encoder(path: str, end_id: int):
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"], "queue": batch["queue"],
                     "ids": pa.array(ids, pa.binary()), "part": batch["part"],
+                    "row": pa.array(np.arange(row, row + len(ids))),
                     "start": pa.array(starts, pa.int64())})
+                row += len(ids)
     return encode
 
 
-class Schedule:
-    """Where each token of each queue goes, given the queues' lengths."""
+class Sequences:
+    """The sequences that a number of tokens fills."""
 
-    def __init__(self, tokens: dict[int, int], window: int, quantum: int):
-        self.window, self.quantum = window, quantum
-        self.queues = sorted(tokens)
-        lengths = [tokens[q] for q in self.queues]
-        quanta = [n // quantum for n in lengths]
-        wide = object if 4 * max(quanta, default=0) ** 2 >= 2**62 else np.int64
-        self.quanta = np.array(quanta, wide)
-        rests = [n % quantum for n in lengths]
-        self.rest_at = sum(quanta) * quantum + np.cumsum([0, *rests])
-        total = sum(lengths)
+    def __init__(self, total: int, window: int):
+        self.window = window
         # The last tokens fill sequences of falling powers of two, without padding.
         self.ends = [total // window * window]
         for bit in reversed(range(window.bit_length())):
             if total % window >> bit & 1:
                 self.ends.append(self.ends[-1] + (1 << bit))
 
-    def turns(self, queue: int, quanta: np.ndarray) -> np.ndarray:
-        """How many quanta of all queues come before these of one queue."""
-        own = self.queues.index(queue)
-        n, due = self.quanta[own], 2 * quanta.astype(self.quanta.dtype) + 1
-        before = np.zeros(len(quanta), self.quanta.dtype)
-        for i, other in enumerate(self.quanta):
-            ahead = due * other - n
-            before += ahead // (2 * n) + 1 if i < own else -(-ahead // (2 * n))
-        return before.astype(np.int64)
-
     def sequence(self, at: int) -> tuple[int, int, int]:
         """Number, begin and end of the sequence that holds a position."""
         if at < self.ends[0]:
@@ -84,22 +65,15 @@ class Schedule:
         i = int(np.searchsorted(self.ends, at, side="right"))
         return self.ends[0] // self.window + i - 1, self.ends[i - 1], self.ends[i]
 
-    def pieces(self, queue: int, start: int, length: int) -> list[tuple[int, int, int, int]]:
-        """Cuts a document at ``start`` of its queue: offset in the document, length,
-        sequence and offset there."""
-        own, q = self.queues.index(queue), self.quantum
-        full = int(self.quanta[own])
-        first, last = start // q, (start + length - 1) // q
-        turns = self.turns(queue, np.arange(first, min(last + 1, full))) if first < full else []
+    def pieces(self, placed: list[dict[str, int]]) -> list[tuple[int, int, int, int]]:
+        """Cuts a document whose parts (``offset, at, n``) are placed: offset in the
+        document, length, sequence and offset there."""
         spans: list[list[int]] = []      # position in all, offset in the document, length
-        for j in range(first, last + 1):
-            a, b = max(start, j * q), min(start + length, (j + 1) * q)
-            base = int(turns[j - first]) * q if j < full else int(self.rest_at[own])
-            at = base + a - j * q
-            if spans and spans[-1][0] + spans[-1][2] == at:
-                spans[-1][2] += b - a
+        for part in placed:
+            if spans and spans[-1][0] + spans[-1][2] == part["at"]:
+                spans[-1][2] += part["n"]
             else:
-                spans.append([at, a - start, b - a])
+                spans.append([part["at"], part["offset"], part["n"]])
         out = []
         for at, offset, left in spans:
             while left:
@@ -110,15 +84,30 @@ class Schedule:
         return out
 
 
-def _cutter(schedule: Schedule):
+def _placer(before: dict[int, int]):
+    """Running sum of the lengths, from what the slices before hold."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
+        for rows in batches:
+            if rows.num_rows:
+                at = before[rows["slice"][0].as_py()] if at is None else at
+                ends = at + np.cumsum(rows["n"].to_numpy())
+                yield pa.RecordBatch.from_pydict({
+                    "part": rows["part"], "row": rows["row"], "offset": rows["offset"],
+                    "at": pa.array(ends - rows["n"].to_numpy()), "n": rows["n"]})
+                at = int(ends[-1])
+    return place
+
+
+def _cutter(sequences: Sequences):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for i in range(0, rows.num_rows, 500):
                 batch = rows.slice(i, 500)
                 row, out, parts = [], [], []
-                columns = (batch[c].to_pylist() for c in ("queue", "ids", "from"))
-                for k, (queue, ids, start) in enumerate(zip(*columns)):
-                    for piece in schedule.pieces(queue, start, len(ids) // 4):
+                columns = (batch[c].to_pylist() for c in ("ids", "placed"))
+                for k, (ids, placed) in enumerate(zip(*columns)):
+                    for piece in sequences.pieces(placed):
                         row.append(k)
                         out.append((*piece, len(ids) // 4))
                         parts.append(ids[4 * piece[0]:4 * (piece[0] + piece[1])])
@@ -138,8 +127,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     """Pack the tokens of all documents into sequences of at most ``window`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file that every machine has; ``end_id``
-    closes each document.  Every sequence holds the sources in proportion to their
-    tokens, within one quantum.  All but the last few sequences are full, and those have
+    closes each document.  From one due time to another, every source has its proportion
+    of the tokens within one quantum, however many sources there are.  All but the last few sequences are full, and those have
     lengths that are powers of two, so nothing is padded.
 
     Returns one row per piece of a document: ``doc_id, start`` (its document's ids
@@ -152,21 +141,37 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
         raise ValueError("the window must be a multiple of the quantum")
     spark = docs.sparkSession
     checkpoint_root(spark)
-    queue = F.pmod(F.xxhash64(F.col(source_col).cast("string")), F.lit(QUEUES)).cast("int")
+    # A null source differs from every text.
+    queue = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     encoded = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                           F.col(text_col).alias("text"), queue.alias("queue"),
                           F.spark_partition_id().alias("part")) \
         .mapInArrow(_encoder(tokenizer, end_id), _ENCODED).checkpoint()
     sums = encoded.groupBy("queue", "part").agg(
         F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens"))
-    before = Window.partitionBy("queue").orderBy("part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("queue")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # Written, so that Spark knows its size: it is sent to all tasks only while small.
     path = new_run_dir(spark, "packing")
-    sums.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))).write.parquet(path)
-    bases = spark.read.parquet(path)
-    tokens = {r.queue: r.tokens for r in
-              bases.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
-    return encoded.join(bases.drop("tokens"), ["queue", "part"]) \
-        .select("doc_id", "queue", "ids", (F.col("start") + F.col("base")).alias("from")) \
-        .mapInArrow(_cutter(Schedule(tokens, window, quantum)), _PIECES)
+    sums.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"),
+                F.sum("tokens").over(whole).alias("total")).write.parquet(path)
+    rows = encoded.select("queue", "part", "row", "start", (F.octet_length("ids") / 4).cast("long").alias("length")) \
+        .join(spark.read.parquet(path), ["queue", "part"]) \
+        .select("queue", "part", "row", "total", (F.col("start") + F.col("base")).alias("a"),
+                (F.col("start") + F.col("base") + F.col("length")).alias("b"))
+    step = F.lit(quantum).cast("long")
+    begin, end = F.col("j") * step, F.least((F.col("j") + 1) * step, "total")
+    offset = (F.pmod(F.xxhash64("queue"), F.lit(2**20)) + 0.5) / 2**20
+    ordered = rows.withColumn("j", F.explode(F.sequence(F.floor(F.col("a") / step), F.floor((F.col("b") - 1) / step)))) \
+        .select("queue", "part", "row", ((begin + offset * (end - begin)) / F.col("total")).alias("due"),
+                F.greatest("a", begin).alias("from"), F.greatest("a", begin) - F.col("a"),
+                F.least("b", end) - F.greatest("a", begin)) \
+        .toDF("queue", "part", "row", "due", "from", "offset", "n").orderBy("due", "queue", "from") \
+        .select("part", "row", "offset", "n", F.spark_partition_id().alias("slice")).checkpoint()
+    slices, total = {}, 0
+    for r in ordered.groupBy("slice").agg(F.sum("n").alias("n")).orderBy("slice").collect():
+        slices[r.slice], total = total, total + r.n
+    placed = ordered.mapInArrow(_placer(slices), "part int, row long, offset long, at long, n long") \
+        .groupBy("part", "row").agg(F.array_sort(F.collect_list(F.struct("offset", "at", "n"))).alias("placed"))
+    return encoded.select("doc_id", "ids", "part", "row").join(placed, ["part", "row"]) \
+        .select("doc_id", "ids", "placed").mapInArrow(_cutter(Sequences(total, window)), _PIECES)

@@ -18,7 +18,7 @@ from loomspark.llm.components import connected_components
 from loomspark.llm.exact_dedup import exact_duplicates
 from loomspark.llm.fingerprints import compare_with_edits
 from loomspark.llm.near_dedup import near_duplicates
-from loomspark.llm.packing import Schedule, pack
+from loomspark.llm.packing import pack
 from loomspark.llm.ppm import language_scores, string_chances
 from loomspark.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
 from loomspark.llm.sharding import stratified_shards
@@ -162,16 +162,25 @@ def test_packing_round_trip(odd, none):
     assert pack(none, tokenizer("word_bpe_49k.json"), 2).count() == 0
 
 
-def test_windows_follow_the_mixture():
-    tokens = {3: 300_000, 5: 100_000, 9: 50_123}
-    schedule, share = Schedule(tokens, 4096, 256), {}
-    for queue, n in tokens.items():
-        for _, length, sequence, _ in schedule.pieces(queue, 0, n):
-            share[sequence, queue] = share.get((sequence, queue), 0) + length
-    total = sum(tokens.values())
-    for sequence in range(total // 4096 - 1):
-        for queue, n in tokens.items():
-            assert abs(share.get((sequence, queue), 0) - 4096 * n / total) <= 2 * 256
+def sources_by_sequence(spark, docs: dict[str, int]):
+    """Tokens by sequence and source, of so many documents of 1,000 words per source."""
+    rows = [(i, "the " * 1000, source) for i, source in enumerate(s for s, n in docs.items() for _ in range(n))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    return pack(table, tokenizer("word_bpe_49k.json"), 2).join(table, "doc_id").toPandas() \
+        .pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+
+
+def test_windows_follow_the_mixture(spark):
+    got = sources_by_sequence(spark, {"a": 300, "b": 100, "c": 50})
+    share = got.sum() / got.sum().sum()
+    full = got[got.sum(axis=1) == 4096]
+    assert len(full) > 100 and ((full - 4096 * share).abs() <= 2 * 256).all(axis=None)
+
+
+def test_every_source_is_spread_over_all_sequences(spark):
+    got = sources_by_sequence(spark, {f"src{i}": 4 for i in range(100)})
+    half = got.iloc[:len(got[got.sum(axis=1) == 4096]) // 2].sum()
+    assert ((half - got.sum() / 2).abs() <= 2 * 256).all()
 
 
 def test_personal_data():
