@@ -1,8 +1,10 @@
 """Packing token streams into windows that follow the corpus's source mixture.
 
-Every source is a queue of its documents' tokens, cut into small quanta.  Quanta fall due
-in even steps from the beginning to the end of the whole, and are sorted by that time over
-the cluster; a running sum of their lengths gives each token its place.  Each source's
+Every source is a queue of its documents' tokens, cut into small quanta.  A deficit
+round-robin serves the queue that is furthest behind its share.  A queue falls behind by
+one quantum in even steps from the beginning to the end of the whole, so each quantum's turn
+is known without a counter: quanta are sorted by the time they fall due over the cluster, and
+a running sum of their lengths gives each token its place.  Each source's
 steps begin at an offset of its own, so that small sources do not all fall due together.
 """
 
@@ -15,31 +17,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomspark.llm.tokens import WordEncoder
+from loomspark.llm.tokens import word_encoder
 from loomspark.session import checkpoint_root, new_run_dir
 
 QUANTUM = 256
-_ENCODED = "doc_id long, queue string, ids binary, part int, row long, start long"
+_ENCODED = "doc_id long, queue string, ids binary, length long, part int, row long, start long"
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
            "sequence_id long, offset long")
 
 
 def _encoder(path: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sent, row = WordEncoder(path), {}, 0
+        encoder, sent, row = word_encoder(path), {}, 0
+        end = np.array([end_id], encoder.dtype).tobytes()
         for rows in batches:
             for i in range(0, rows.num_rows, 500):
                 batch = rows.slice(i, 500)
                 ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-                starts = []
-                for queue, x in zip(batch["queue"].to_pylist(), ids):
+                lengths, starts = [len(x) // len(end) for x in ids], []
+                for queue, n in zip(batch["queue"].to_pylist(), lengths):
                     starts.append(sent.get(queue, 0))
-                    sent[queue] = starts[-1] + len(x) // 4
+                    sent[queue] = starts[-1] + n
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"], "queue": batch["queue"],
-                    "ids": pa.array(ids, pa.binary()), "part": batch["part"],
+                    "ids": pa.array(ids, pa.binary()), "length": pa.array(lengths, pa.int64()),
+                    "part": batch["part"],
                     "row": pa.array(np.arange(row, row + len(ids))),
                     "start": pa.array(starts, pa.int64())})
                 row += len(ids)
@@ -105,12 +107,13 @@ def _cutter(sequences: Sequences):
             for i in range(0, rows.num_rows, 500):
                 batch = rows.slice(i, 500)
                 row, out, parts = [], [], []
-                columns = (batch[c].to_pylist() for c in ("ids", "placed"))
-                for k, (ids, placed) in enumerate(zip(*columns)):
+                columns = (batch[c].to_pylist() for c in ("ids", "length", "placed"))
+                for k, (ids, length, placed) in enumerate(zip(*columns)):
+                    ids = np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4")
                     for piece in sequences.pieces(placed):
                         row.append(k)
-                        out.append((*piece, len(ids) // 4))
-                        parts.append(ids[4 * piece[0]:4 * (piece[0] + piece[1])])
+                        out.append((*piece, length))
+                        parts.append(ids[piece[0]:piece[0] + piece[1]].tobytes())
                 start, length, sequence, offset, tokens = zip(*out)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(row)),
@@ -128,8 +131,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
 
     ``tokenizer`` is the path of a tokenizer file that every machine has; ``end_id``
     closes each document.  From one due time to another, every source has its proportion
-    of the tokens within one quantum, however many sources there are.  All but the last few sequences are full, and those have
-    lengths that are powers of two, so nothing is padded.
+    of the tokens within one quantum, however many sources there are.  All but the last few
+    sequences are full, and those have lengths that are powers of two, so nothing is padded.
 
     Returns one row per piece of a document: ``doc_id, start`` (its document's ids
     before it), ``length, ids`` (little-endian unsigned 32-bit), ``doc_tokens,
@@ -148,14 +151,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
                           F.spark_partition_id().alias("part")) \
         .mapInArrow(_encoder(tokenizer, end_id), _ENCODED).checkpoint()
     sums = encoded.groupBy("queue", "part").agg(
-        F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens"))
+        F.sum("length").alias("tokens"))
     whole = Window.partitionBy("queue")
     before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # Written, so that Spark knows its size: it is sent to all tasks only while small.
     path = new_run_dir(spark, "packing")
     sums.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"),
                 F.sum("tokens").over(whole).alias("total")).write.parquet(path)
-    rows = encoded.select("queue", "part", "row", "start", (F.octet_length("ids") / 4).cast("long").alias("length")) \
+    rows = encoded.select("queue", "part", "row", "start", "length") \
         .join(spark.read.parquet(path), ["queue", "part"]) \
         .select("queue", "part", "row", "total", (F.col("start") + F.col("base")).alias("a"),
                 (F.col("start") + F.col("base") + F.col("length")).alias("b"))
@@ -173,5 +176,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
         slices[r.slice], total = total, total + r.n
     placed = ordered.mapInArrow(_placer(slices), "part int, row long, offset long, at long, n long") \
         .groupBy("part", "row").agg(F.array_sort(F.collect_list(F.struct("offset", "at", "n"))).alias("placed"))
-    return encoded.select("doc_id", "ids", "part", "row").join(placed, ["part", "row"]) \
-        .select("doc_id", "ids", "placed").mapInArrow(_cutter(Sequences(total, window)), _PIECES)
+    return encoded.select("doc_id", "ids", "length", "part", "row").join(placed, ["part", "row"]) \
+        .select("doc_id", "ids", "length", "placed").mapInArrow(_cutter(Sequences(total, window)), _PIECES)

@@ -129,7 +129,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [("email", a, b) for a, b in _emails(text)]
     found += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(n := p.lstrip("0")) <= 3 and int(n or "0") <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text)
               if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:

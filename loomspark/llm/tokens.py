@@ -1,60 +1,73 @@
 """Token ids of whole texts from a tokenizer file, with each distinct word
-encoded once per task."""
+encoded once per worker process."""
 
 from __future__ import annotations
 
-from tokenizers import Tokenizer
+import os
+import re
+from functools import cache
 
 import numpy as np
+from tokenizers import Tokenizer
 
 _MARK = "\x01"            # stands between words that are encoded together
-_TOGETHER = 5_000
-_KEPT_WORDS = 400_000     # encoded words remembered per task
+_TOGETHER = 100
+_KEPT_WORDS = 400_000     # encoded words remembered per process
+# Python's white space without U+001C to U+001F, which the tokenizer takes for text.
+_WORD = re.compile(r"[^\t-\r\x20\x85\xa0  -     　]+")
+_SEPARATOR = re.compile(r"[\x1c-\x1f]")
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text) if _SEPARATOR.search(text) else text.split()
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
     Ids equal those of the tokenizer over the whole text without added special
-    tokens.  Words holding a special token's text, or the mark, go through the
-    tokenizer one by one.
+    tokens, as little-endian integers of ``dtype``: 16 bits where the vocabulary allows.
+    Words holding a special token's text, or the mark, go through the tokenizer one by one.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
-        self._parts: dict[str, list[int]] = {}
-        self._mark = self._tokenizer.pre_tokenizer.pre_tokenize_str(_MARK)[0][0]
+        self._mark = self._ids(_MARK)[0]
 
-    def _part(self, part: str) -> list[int]:
-        if (ids := self._parts.get(part)) is None:
-            ids = self._parts[part] = [t.id for t in self._tokenizer.model.tokenize(part)]
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
     def _learn(self, words: list[str]) -> None:
-        tokenizer, ids = self._tokenizer, []
-        text = tokenizer.normalizer.normalize_str(f" {_MARK} ".join(words))
-        left = iter(words)
-        for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            if part == self._mark:
-                self._words[next(left)] = np.array(ids, "<u4").tobytes()
-                ids = []
-            else:
-                ids += self._part(part)
-        self._words[next(left)] = np.array(ids, "<u4").tobytes()
+        parts = [words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
+        encoded = self._tokenizer.encode_batch_fast([f" {_MARK} ".join(p) for p in parts],
+                                                    add_special_tokens=False)
+        width = self.dtype.itemsize
+        for part, found in zip(parts, encoded):
+            ids = np.array(found.ids, self.dtype)
+            data, start = ids.tobytes(), 0
+            ends = np.flatnonzero(ids == self._mark) * width
+            for word, end in zip(part, [*ends.tolist(), len(data)], strict=True):
+                self._words[word] = data[start:end]
+                start = end + width
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; null counts as empty."""
-        split = [(t or "").split() for t in texts]
+        """Ids of each text; null counts as empty."""
+        split = [_words(t or "") for t in texts]
         if len(self._words) > _KEPT_WORDS:
-            self._words, self._parts = {}, {}
-        new = list({w for words in split for w in words} - self._words.keys())
-        odd = [w for w in new if _MARK in w or any(s in w for s in self._specials)]
-        for w in odd:
-            ids = self._tokenizer.encode(w, add_special_tokens=False).ids
-            self._words[w] = np.array(ids, "<u4").tobytes()
-        new = list(set(new).difference(odd)) if odd else new
-        for i in range(0, len(new), _TOGETHER):
-            self._learn(new[i:i + _TOGETHER])
+            self._words = {}
+        new = set().union(*split) - self._words.keys()
+        odd = {w for w in new if _MARK in w or any(s in w for s in self._specials)}
+        for word in odd:
+            self._words[word] = self._ids(word).tobytes()
+        self._learn(list(new - odd))
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a file, with its words kept from one task of a worker to the next."""
+    return WordEncoder(path)

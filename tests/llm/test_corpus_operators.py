@@ -22,6 +22,7 @@ from loomspark.llm.packing import pack
 from loomspark.llm.ppm import language_scores, string_chances
 from loomspark.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
 from loomspark.llm.sharding import stratified_shards
+from loomspark.llm.tokens import WordEncoder
 
 # ``text_a``, ``key`` and ``part`` clash with names that operators use inside.
 SCHEMA = "doc_id long, text string, source string, text_a string, key long, part int"
@@ -162,6 +163,17 @@ def test_packing_round_trip(odd, none):
     assert pack(none, tokenizer("word_bpe_49k.json"), 2).count() == 0
 
 
+def test_words_split_where_the_tokenizer_splits():
+    from tokenizers import Tokenizer
+    path = tokenizer("word_bpe_49k.json")
+    whole, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    odd = [chr(i) for i in [*range(0xA1), 0x1680, *range(0x2000, 0x2070), 0x3000, 0xFEFF]]
+    texts = [f"ab{c}cd {c} E{c}" for c in odd] + ["".join(odd), "don't <|endoftext|>x", "Σας e\u0301 \u0301e"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == \
+            whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def sources_by_sequence(spark, docs: dict[str, int]):
     """Tokens by sequence and source, of so many documents of 1,000 words per source."""
     rows = [(i, "the " * 1000, source) for i, source in enumerate(s for s, n in docs.items() for _ in range(n))]
@@ -192,6 +204,8 @@ def test_personal_data():
                      ("iban", "GB82 WEST 1234 5698 7654 32")}
     assert "@" not in pii.redacted(text, pii.find_spans(text))
     assert pii.find_spans("ssn 123-45-6789") and not pii.find_spans("part 123-45-6789")
+    zeros = "0" * 5000
+    assert pii.find_spans(f"{zeros}.1.1.{zeros}7") == [("ip", 0, 10_006)]
     assert pii.find_spans("9" * 200_000) == pii.find_spans("a" * 200_000) == pii.find_spans(None) == []
 
 
