@@ -1,7 +1,8 @@
 """Jobs over a folder of tables that apply one operator each to all documents.
 
 Each takes ``(spark, tables_dir)``; ``tables_dir`` holds ``documents`` (``doc_id, text,
-lang, source, n_chars``) and, for toxicity, ``labels`` (``doc_id, toxic``) as Parquet.
+lang, source, n_chars``) and, where a job needs them, ``labels`` (``doc_id, toxic``) and
+``benchmark`` (``item_id, text``) as Parquet.
 """
 
 from __future__ import annotations
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 
 from loomspark.llm import packing, pii, sharding
 from loomspark.llm import toxicity as tox
+from loomspark.llm.alignment import align_tokenizers
+from loomspark.llm.decontamination import contamination
 from loomspark.llm.exact_dedup import exact_duplicates
 from loomspark.llm.fingerprints import compare_with_edits
 from loomspark.llm.licenses import license_notices
+from loomspark.llm.manifest import prove_documents, text_of
 from loomspark.llm.near_dedup import near_duplicates
 from loomspark.llm.ppm import language_scores
 from loomspark.llm.segmentations import sample_segmentations
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 DOCUMENT_END = 2
 SHARDS = 40
@@ -35,9 +40,9 @@ def _fold(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,10 +115,36 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two distinct random segmentations of every document into subword pieces."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return sample_segmentations(documents(spark, tables_dir), model)
+    return sample_segmentations(documents(spark, tables_dir), tokenizer_path(PIECE_MODEL))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next one."""
     return compare_with_edits(documents(spark, tables_dir))
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return align_tokenizers(documents(spark, tables_dir), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+
+
+def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document against the manifest of the table.
+
+    To show that changes are found, the line feeds of every second document, by a checksum
+    of its id, are left out when it is checked.
+    """
+    text = F.col("text")
+    changed = F.when(_fold(2) == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    proofs = prove_documents(documents(spark, tables_dir), changed)
+    return proofs.select(
+        "doc_id", *(text_of(c).alias(c) for c in ("leaf", "subroot", "root")),
+        F.sha2(text_of("siblings"), 256).alias("proof_sha256"), text_of("folded_root").alias("folded_root"), "verified")
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and those items."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return contamination(documents(spark, tables_dir), benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

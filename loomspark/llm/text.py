@@ -53,11 +53,12 @@ def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[tu
         yield first, part
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of all texts, and where each text's words begin
-    (one more entry than texts)."""
+    (one more entry than texts).  ``between`` marks the bytes that stand between words,
+    the line feed among them."""
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[data]
+    space = between[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
     total = np.zeros(len(data) + 1, np.uint64)
