@@ -28,7 +28,10 @@ from loomspark.session import new_run_dir
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 RUN = 3                 # children of a node
 _SHORT_LEAVES = 27      # links below nodes of so few leaves are always short
-_SHARE = 10_000         # and below nodes of at most this fraction of all leaves
+# So are links below nodes of at most this fraction of all leaves.  Above them stand at most
+# some 100,000 nodes, however many leaves there are, so that their links fit every task.
+_SHARE = 30_000
+_TASK_NODES = 50_000
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 # A digest folded with the siblings of one link after another.
@@ -40,8 +43,8 @@ LONG_LINKS_SQL = """
 WITH RECURSIVE path(node, at, steps, subroot) AS (
     SELECT node, parent, steps, subroot FROM {links} WHERE starts
     UNION ALL
-    SELECT p.node, e.parent, concat(p.steps, e.steps), coalesce(p.subroot, e.subroot)
-    FROM path p JOIN {links} e ON e.node = p.at
+    SELECT /*+ BROADCAST(e) */ p.node, e.parent, concat(p.steps, e.steps), coalesce(p.subroot, e.subroot)
+    FROM path p JOIN {links} e ON e.node = p.at WHERE p.at <> 'root'
 )
 SELECT node, at AS parent, steps, subroot FROM path WHERE at = 'root'
 """
@@ -52,7 +55,7 @@ WITH RECURSIVE climb(doc_id, leaf, at, folded, siblings, subroot) AS (
     UNION ALL
     SELECT c.doc_id, c.leaf, e.parent, {_FOLD.format(start="c.folded")},
            concat(c.siblings, unhex({_SIBLINGS})), coalesce(c.subroot, e.subroot)
-    FROM climb c JOIN {{links}} e ON e.node = c.at
+    FROM climb c JOIN {{links}} e ON e.node = c.at WHERE c.at <> 'root'
 )
 SELECT doc_id, leaf, folded, siblings, subroot FROM climb WHERE at = 'root'
 """
@@ -95,13 +98,14 @@ def build_levels(nodes: DataFrame, path: str, name: str) -> tuple[DataFrame | No
     nodes meets in one task.
     """
     links, tops, level = None, nodes.where("width = 1"), 0
-    widest = nodes.agg(F.max("width")).first()[0] or 0
+    size = nodes.agg(F.max("width").alias("widest"), F.count("*").alias("rows")).first()
+    widest, rows = size["widest"] or 0, size["rows"]
     while widest > 1:
-        level, widest = level + 1, -(-widest // RUN)
+        level, widest, rows = level + 1, -(-widest // RUN), -(-rows // RUN)
         run = F.floor(F.col("place") / RUN)
         runs = _written(nodes.where("width > 1").groupBy("tree", run.alias("place")).agg(
             F.array_sort(F.collect_list(F.struct("place", "node", "digest", "leaves"))).alias("children"),
-            F.ceil(F.max("width") / RUN).alias("width")), f"{path}/{level}")
+            F.ceil(F.max("width") / RUN).alias("width")).coalesce(-(-rows // _TASK_NODES)), f"{path}/{level}")
         together = F.expr("lower(array_join(transform(children, c -> hex(c.digest)), ''))")
         parents = runs.select(
             "tree", "place", "width", F.concat_ws(".", F.lit(name), F.lit(level), "place", "tree").alias("node"),
