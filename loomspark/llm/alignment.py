@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 
 from loomspark.session import checkpoint_root, new_run_dir
 
-_KEPT_STRETCHES = 300_000     # remembered per process
+_KEPT_STRETCHES = 700_000     # remembered per process
 _BLOCK_BYTES = 8_000_000      # texts that are scored together
 _STRETCH = re.compile(r"(?<=\S) (?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -56,14 +56,6 @@ def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return found
 
 
-def groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[slice, slice]]:
-    """The tokens of both lists between one common end and the next."""
-    i = j = 0
-    for x, y in common_ends(a_ends, b_ends):
-        yield slice(i, x + 1), slice(j, y + 1)
-        i, j = x + 1, y + 1
-
-
 def _unicode_bytes() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -107,18 +99,23 @@ class Aligner:
                 self.counts.extend((0, 0, 0, 0))
                 self.first.append(len(self.pairs))
                 continue
-            shown, links, pairs = [], 0, Counter()
-            for x, y in groups(list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))):
-                x, y = a[x], b[y]
-                shown.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                links += len(x) * len(y)
-                if len(x) == len(y) == 1:
-                    pairs[x[0] << 32 | y[0]] += 1
+            shown, links, pairs, i, j = [], 0, {}, 0, 0
+            for x, y in common_ends(list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))):
+                if x == i and y == j:       # most groups are one token of each
+                    shown.append(f"{a[i]}|{b[j]}")
+                    links += 1
+                    pair = a[i] << 32 | b[j]
+                    pairs[pair] = pairs.get(pair, 0) + 1
                 else:
-                    y = Counter(y)
-                    for i, n in Counter(x).items():
-                        for j, m in y.items():
-                            pairs[i << 32 | j] += n * m
+                    own, other = a[i:x + 1], b[j:y + 1]
+                    shown.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+                    links += len(own) * len(other)
+                    other = Counter(other).items()
+                    for k, n in Counter(own).items():
+                        for m, times in other:
+                            pair = k << 32 | m
+                            pairs[pair] = pairs.get(pair, 0) + n * times
+                i, j = x + 1, y + 1
             self.groups.append(";".join(shown))
             self.counts.extend((len(a), len(b), len(shown), links))
             self.pairs.extend(pairs)
