@@ -115,15 +115,15 @@ def _records(df: DataFrame, spec: RecordSpec, value_col: str) -> DataFrame:
     Field conversions and checks are separate small projections above it.
     """
     kept = [c for c in df.columns if c != value_col and c not in spec.columns]
-    # The value stands inside an object of ours: text behind it, a second record, or no
-    # value at all break that object, where the parser alone would overlook them.
-    whole = F.concat(F.lit('{"r":'), F.coalesce(value_col, F.lit("")), F.lit(',"e":1}'))
-    outer = F.from_json(whole, f"r struct<{wire_schema(spec, ':')}>, e int",
+    # The value stands alone in a list inside an object of ours: text behind it, a second
+    # record, or no value at all break them, where the parser alone would overlook them.
+    whole = F.concat(F.lit('{"r":['), F.coalesce(value_col, F.lit("")), F.lit('],"e":1}'))
+    outer = F.from_json(whole, f"r array<struct<{wire_schema(spec, ':')}>>, e int",
                         {"allowSingleQuotes": "false"})
     parsed = F.struct(outer.alias(_OUTER))
     unpacked = df.select(*[F.col(c) for c in kept], F.inline(F.array(parsed))) \
-        .select(*[F.col(c) for c in kept], F.col(f"{_OUTER}.r").alias(_PARSED),
-                (F.col(f"{_OUTER}.e") == 1).alias("_whole"))
+        .select(*[F.col(c) for c in kept], F.get(f"{_OUTER}.r", F.lit(0)).alias(_PARSED),
+                ((F.col(f"{_OUTER}.e") == 1) & (F.size(f"{_OUTER}.r") == 1)).alias("_whole"))
     values, checks = [], []
     for field, kind in spec.fields:
         v, ok = _field_value_and_check(field, kind)

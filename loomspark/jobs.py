@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomspark.plans import activity, backfill, codecs, enrichment, lookups, revenue, tables, usage
+from loomspark.plans import (activity, backfill, codecs, enrichment, lookups, replay, revenue, tables,
+                             usage)
 from loomspark.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -19,6 +20,8 @@ JOBS: dict[str, Job] = {
     "enrich_events": enrichment.enrich_events,
     "enrich_events_as_of_arrival": enrichment.enrich_events_as_of_arrival,
     "enrich_events_stream": stream_jobs.enrich_events_stream,
+    "enrich_events_live": stream_jobs.enrich_events_live,
+    "replay_in_arrival_order": replay.replay_in_arrival_order,
     "enrich_events_from_csv": backfill.enrich_events_from_csv,
     "unmatched_events": enrichment.unmatched_events,
     "join_event_types": enrichment.join_event_types,

@@ -118,7 +118,8 @@ def enrich_csv_files_as_of_arrival(spark: SparkSession, folder: str) -> DataFram
     arrived = lambda rows: rows.join(files, "file_name").drop("file_name") \
         .withColumnRenamed("line_no", "log_offset")
     return enrich_as_of_arrival(arrived(C.parse_events(lines)), arrived(C.parse_event_types(lines)),
-                                arrived(C.parse_accounts(lines)), arrived(C.parse_subscriptions(lines)))
+                                arrived(C.parse_accounts(lines)), arrived(C.parse_subscriptions(lines)),
+                                account_ties=("partition_id", "log_offset"))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

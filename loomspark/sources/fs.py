@@ -3,6 +3,8 @@ same code works on local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +47,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     target = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(target.getParent())
     return bool(fs.rename(p, target))
+
+
+def date_in_turn(spark: SparkSession, folders: list[str]) -> None:
+    """Date the files of each folder after those of the folders before it, up to now."""
+    start = int(time.time() * 1000) - len(folders)
+    for i, folder in enumerate(folders):
+        fs, p = _fs(spark, folder)
+        for status in fs.listStatus(p):
+            fs.setTimes(status.getPath(), start + i, -1)

@@ -8,10 +8,16 @@ DataFrame shape, batch or streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loomspark.operators.ordering import number_within
 from loomspark.schemas import TOPIC_SCHEMA
+from loomspark.sources import fs
 
 
 # Most sub-partitions one input split is spread into.
@@ -67,7 +73,7 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, *,
 
 def read_topic_stream(spark: SparkSession, landing_path: str, *,
                       max_files_per_batch: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      file_glob: str | None = None, schema: StructType | str = TOPIC_SCHEMA) -> DataFrame:
     """Stream a topic landing folder from its first file.
 
     Files are taken oldest first; ``max_files_per_batch`` bounds each
@@ -76,38 +82,47 @@ def read_topic_stream(spark: SparkSession, landing_path: str, *,
     of the folder belong to the topic.
     """
     # By default a file dated a week before the newest one would never be read.
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false") \
+    reader = spark.readStream.schema(schema).option("latestFirst", "false") \
         .option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(landing_path)
 
 
-def land_topic(df: DataFrame, landing_path: str, *, records_per_file: int | None = None,
-               files: int | None = None) -> None:
-    """Write topic records into a landing folder that a file stream can replay.
+def write_in_order(records: DataFrame, order: Sequence[str], path: str, records_per_file: int) -> str:
+    """Write records as files of ``records_per_file`` each (the last one may hold fewer),
+    numbered in ``order`` as ``seq`` and dated so that a file stream takes them in turn.
 
-    Records are range-partitioned on their log position so every file holds a
-    contiguous stretch of the log; ``records_per_file`` caps file size, which
-    in turn caps what one micro-batch reads.
+    Returns the new folder below ``path`` that holds them; later calls add later files.
+    One task writes one file, so the number of tasks follows the input.  The file system
+    must keep the dates it is given, as local disks and HDFS do.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    out = (df.repartitionByRange(n, "partition_id", "log_offset")
-           .sortWithinPartitions("partition_id", "log_offset")
-           .write.mode("errorifexists"))
-    if records_per_file:
-        out = out.option("maxRecordsPerFile", str(records_per_file))
-    out.parquet(landing_path)
+    spark = records.sparkSession
+    numbered = number_within(records.withColumn("_all", F.lit(0)), ["_all"], order, materialize=False).drop("_all")
+    files = -(-numbered.count() // records_per_file)
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    numbered.withColumn("_file", F.floor((F.col("seq") - 1) / records_per_file)) \
+        .repartition(max(files, 1), "_file").write.partitionBy("_file").parquet(folder)
+    fs.date_in_turn(spark, [f"{folder}/_file={i}" for i in range(files)])
+    return folder
+
 
+def land_topic(df: DataFrame, landing_path: str, *, records_per_file: int) -> None:
+    """Write topic records into a landing folder that a file stream can replay in
+    arrival order, ``records_per_file`` per file."""
+    write_in_order(df, ["log_time", "partition_id", "log_offset"], landing_path, records_per_file)
 
 
-def topic_records(df: DataFrame, key: str, value) -> DataFrame:
+def topic_records(df: DataFrame, key: str, value: Column, *, keep: Sequence[str] = ()) -> DataFrame:
     """Rows as topic records: ``key`` (decimal text of a key column) and a
-    JSON ``value`` column expression; log-position columns, if present, are kept."""
+    JSON ``value`` column expression; log-position columns, if present, and
+    those to ``keep`` stay beside them."""
     positions = [c for c in ("partition_id", "log_offset", "log_time") if c in df.columns]
-    return df.select(F.col(key).cast("string").alias("key"), value.alias("value"), *positions)
+    return df.select(F.col(key).cast("string").alias("key"), value.alias("value"), *positions, *keep)
 
 
 def write_topic(records: DataFrame, target: str, *, fmt: str = "parquet",

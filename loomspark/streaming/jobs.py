@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
 from loomspark.plans import inputs as I
+from loomspark.plans import replay as R
 from loomspark.plans.lake import join_all_versions, lake_counts
 from loomspark.schemas import ACCOUNT_COLUMNS, SUBSCRIPTION_COLUMNS
 from loomspark.session import new_run_dir
@@ -30,9 +31,9 @@ INGEST_RECORDS_PER_BATCH = 1_000
 
 
 def land(spark: SparkSession, tables_dir: str, topic: str, run_dir: str, *,
-         records_per_file: int | None = None) -> str:
-    """Copy a topic into a landing folder of the run (files of at most
-    ``records_per_file`` records) for a replay with bounded batches."""
+         records_per_file: int) -> str:
+    """Copy a topic into a landing folder of the run (``records_per_file`` records
+    each) for a replay with bounded batches."""
     path = f"{run_dir}/landing/{topic}"
     land_topic(I.topic(spark, tables_dir, topic, for_decoding=False), path,
                records_per_file=records_per_file)
@@ -199,19 +200,28 @@ def maintain_subscription_per_account_stream(spark: SparkSession, tables_dir: st
 
 # -------------------------------------------------------------- enrichment
 
-def topic_streams(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four enrichment input topics as streams, read in place."""
-    return {ES.EVENTS: I.topic_stream(spark, tables_dir, I.EVENT_TOPIC),
-            ES.EVENT_TYPES: I.topic_stream(spark, tables_dir, I.EVENT_TYPE_TOPIC),
-            ES.ACCOUNTS: I.topic_stream(spark, tables_dir, I.ACCOUNT_TOPIC),
-            ES.SUBSCRIPTIONS: I.topic_stream(spark, tables_dir, I.SUBSCRIPTION_TOPIC)}
+def _replayed(spark: SparkSession, tables_dir: str, run: str, records_per_batch: int) -> DataFrame:
+    """All four topics as one stream in arrival order, so many records per micro-batch."""
+    path = f"{run}/feed"
+    R.write_feed(spark, tables_dir, path, records_per_batch)
+    return R.feed_stream(spark, path).drop("seq").withColumnRenamed("topic", ES.TOPIC_TAG)
 
 
-def enrich_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_events_stream(spark: SparkSession, tables_dir: str, *,
+                         records_per_batch: int = R.RECORDS_PER_FILE) -> DataFrame:
     """Continuous enrichment of the four topics; returns the enriched output topic, decoded."""
     run = new_run_dir(spark, "enrich_events_stream")
-    run_to_end(ES.start_enrichment_stream(topic_streams(spark, tables_dir), f"{run}/enriched",
-                                          f"{run}/checkpoint"))
+    run_to_end(ES.start_enrichment_stream(_replayed(spark, tables_dir, run, records_per_batch),
+                                          f"{run}/enriched", f"{run}/checkpoint"))
+    return ES.read_enriched_output(spark, f"{run}/enriched")
+
+
+def enrich_events_live(spark: SparkSession, tables_dir: str, *,
+                       records_per_batch: int = R.RECORDS_PER_FILE) -> DataFrame:
+    """Enrichment with the tables as they stand when a batch of events comes in."""
+    run = new_run_dir(spark, "enrich_events_live")
+    run_to_end(ES.start_live_enrichment(_replayed(spark, tables_dir, run, records_per_batch),
+                                        f"{run}/enriched", f"{run}/checkpoint"))
     return ES.read_enriched_output(spark, f"{run}/enriched")
 
 
@@ -227,7 +237,7 @@ def activity_counts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFram
     """Enrichment stream into an enriched topic, then a counting stream over it."""
     run = new_run_dir(spark, "activity_counts_end_to_end")
     topic = f"{run}/enriched"
-    run_to_end(ES.start_enrichment_stream(topic_streams(spark, tables_dir), topic,
+    run_to_end(ES.start_enrichment_stream(_replayed(spark, tables_dir, run, R.RECORDS_PER_FILE), topic,
                                           f"{run}/checkpoints/enrich"))
     stream = spark.readStream.schema("key string, value string").parquet(topic)
     recs = SC.counted_enriched_stream(stream)

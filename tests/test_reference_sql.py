@@ -7,8 +7,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from loomspark.plans import (activity, backfill, codecs, enrichment, lake, lookups, revenue, tables,
-                             usage)
+from loomspark.plans import (activity, backfill, codecs, enrichment, lake, lookups, replay, revenue,
+                             tables, usage)
 from loomspark.streaming import jobs
 
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
     (usage.paying_account_activity, usage.PAYING_ACCOUNT_ACTIVITY_SQL),
     (revenue.monthly_revenue_movement, revenue.MONTHLY_REVENUE_MOVEMENT_SQL),
     (revenue.subscription_history, revenue.SUBSCRIPTION_HISTORY_SQL),
+    (replay.replay_in_arrival_order, replay.REPLAY_IN_ARRIVAL_ORDER_SQL),
     (jobs.lake_report, lake.LAKE_REPORT_SQL),
     (jobs.join_accounts_subscriptions, lake.JOIN_ACCOUNTS_SUBSCRIPTIONS_SQL),
     (jobs.ingest_subscriptions, codecs.INGEST_SUBSCRIPTIONS_SQL),

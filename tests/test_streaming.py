@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch forms however input is split into
 arrival-ordered batches, and across a stop and restart from the checkpoint."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
-from loomspark.plans import enrichment, inputs, tables
+from loomspark.plans import enrichment, inputs, replay, tables
 from loomspark.schemas import ACCOUNT_COLUMNS
+from loomspark.sources.lake import write_lake_stream
 from loomspark.sources.topics import land_topic, read_topic_stream
 from loomspark.streaming import counts as SC
 from loomspark.streaming import enrich_stream as ES
@@ -173,21 +176,104 @@ def test_stream_fails_on_invalid_record(spark, scratch):
                                 os.path.join(scratch, "ck"))
 
 
-def test_lake_write_spread_keeps_rows(spark, scratch):
-    from loomspark.sources.lake import write_lake_stream
+def test_large_lake_values_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr(
+        "id", "sha2(string(id), 256) as text", "int(if(id % 100 = 0, 1900 + id % 7000 div 100, 2000)) as year")
+    rows.write.parquet(os.path.join(scratch, "in"))
+    stream = spark.readStream.schema(rows.schema).parquet(os.path.join(scratch, "in"))
+    lake, size = os.path.join(scratch, "lake"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "500k")
+    try:
+        run_to_end(write_lake_stream(stream, lake, os.path.join(scratch, "ck"), ["year"]))
+    finally:
+        spark.conf.unset(size)
+    files = {y: len([f for f in os.listdir(os.path.join(lake, y)) if f.endswith(".parquet")])
+             for y in os.listdir(lake) if y.startswith("year=")}
+    assert files["year=2000"] > 1 and sorted(files.values())[len(files) // 2] == 1
+    got = spark.read.parquet(lake).select(*rows.columns)
+    assert got.exceptAll(rows).count() == 0 and rows.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("records", [300, 1000, 2500])
+def test_enrichment_in_bounded_batches_equals_as_of(spark, records):
     folder = sf_dir("0.001")
-    recs = J.decode_strict(inputs.topic_stream(spark, folder, "account_topic").drop("key"),
-                           J.ACCOUNT).withColumn("year", F.year("dateOfBirth"))
-    lake = os.path.join(scratch, "lake")
-    run_to_end(write_lake_stream(recs, lake, os.path.join(scratch, "ck"), ["year"],
-                                 tasks_per_value=4))
-    got = spark.read.parquet(lake).select(*ACCOUNT_COLUMNS)
-    want = inputs.decoded(spark, folder, "account_topic").select(*ACCOUNT_COLUMNS)
+    got = jobs.enrich_events_stream(spark, folder, records_per_batch=records)
+    want = enrichment.enrich_events_as_of_arrival(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_events_wait_for_tables_read_at_a_bounded_rate(spark, scratch):
+    """Each topic gives at most so many records per batch, with a restart half way."""
+    folder, rate = sf_dir("0.001"), 60
+    cut = _cuts(spark, folder, 2)[0]
+    landing = {n: os.path.join(scratch, "landing", n) for n in TOPICS}
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    waited = 0
+    for half in (F.col("log_time") < F.lit(cut), F.col("log_time") >= F.lit(cut)):
+        for name, topic in TOPICS.items():
+            part = inputs.topic(spark, folder, topic).filter(half)
+            # Events come faster than the tables, so that they run ahead of them.
+            land_topic(part, landing[name], records_per_file=rate * (8 if name == ES.EVENTS else 1))
+        run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck, full_batch=rate,
+                                              compact_every=3))
+        waited += spark.read.parquet(os.path.join(ck, "tables", "waiting")).count()
+    assert waited > 0
+    got = ES.read_enriched_output(spark, out)
+    want = enrichment.enrich_events_as_of_arrival(spark, folder)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_live_enrichment_takes_late_table_records(spark, scratch):
+    """Records made up for the test: the account arrives before the first event but comes after it."""
+    def record(seconds, **value):
+        key = value.get("accountID", value.get("id", value.get("eventTypeID")))
+        return (str(key), json.dumps(value), 0, seconds, dt.datetime(2024, 3, 1) + dt.timedelta(seconds=seconds))
+    event = {"accountID": 1, "eventTime": 0, "eventTypeID": 3}
+    subscription = {"id": 9, "accountID": 1, "product": "p", "startDate": 0, "endDate": 0, "billPeriodMonths": 1}
+    account = {"id": 1, "channel": "web", "dateOfBirth": 0}
+    steps = [{ES.EVENT_TYPES: record(1, eventTypeID=3, eventTypeName="a"), ES.SUBSCRIPTIONS: record(2, **subscription)},
+             {ES.EVENTS: record(20, **event)},
+             {ES.ACCOUNTS: record(5, **account)},
+             {ES.EVENTS: record(30, **event)},
+             {ES.EVENTS: record(40, **event), ES.ACCOUNTS: record(41, **account | {"channel": "shop"})}]
+    fn = ES.LiveEnrichBatch(os.path.join(scratch, "out"), os.path.join(scratch, "state"), compact_every=2)
+    for i, step in enumerate(steps):
+        rows = [(*r, topic) for topic, r in step.items()]
+        batch = spark.createDataFrame(rows, "key string, value string, partition_id int, log_offset long, "
+                                            f"log_time timestamp, {ES.TOPIC_TAG} string")
+        fn(batch, i)
+        fn(batch, i)        # again, as after a crash before the commit
+    got = ES.read_enriched_output(spark, os.path.join(scratch, "out"))
+    assert sorted(r.channel for r in got.collect()) == ["shop", "web"]
+
+
+def test_old_files_of_a_topic_are_read(spark, scratch):
+    src = os.path.join(scratch, "src")
+    rows = inputs.topic(spark, sf_dir("0.001"), "account_topic")
+    land_topic(rows, src, records_per_file=40)
+    oldest = min((os.path.join(d, f) for d, _, names in os.walk(src) for f in names if f.endswith(".parquet")),
+                 key=os.path.getmtime)
+    os.utime(oldest, (1_000_000_000, 1_000_000_000))
+    run_to_end(read_topic_stream(spark, src, max_files_per_batch=1).writeStream.format("parquet")
+               .option("checkpointLocation", os.path.join(scratch, "ck"))
+               .trigger(availableNow=True).start(os.path.join(scratch, "out")))
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == rows.count()
+
+
+def test_feed_is_streamed_in_order(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    replay.write_feed(spark, sf_dir("0.001"), feed, 700)
+    seen = []
+    query = replay.feed_stream(spark, feed).writeStream.foreachBatch(
+        lambda batch, _: seen.append([r.seq for r in batch.select("seq").orderBy("seq").collect()])) \
+        .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start()
+    run_to_end(query)
+    seen = [s for s in seen if s]
+    assert len(seen) > 2 and all(len(s) == 700 for s in seen[:-1])
+    assert [i for s in seen for i in s] == list(range(1, sum(map(len, seen)) + 1))
+
+
 def test_out_of_order_table_record_fails(spark, scratch):
-    import datetime as dt
     from loomspark.schemas import TOPIC_SCHEMA
     t = dt.datetime(2024, 3, 1)
     # made-up records: the account update arrives before the event but comes in a later batch
