@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 _MARK = "\x01"            # stands between words that are encoded together
 _TOGETHER = 100
-_KEPT_WORDS = 400_000     # encoded words remembered per process
+_KEPT_WORDS = 800_000     # encoded words remembered per process
 # Python's white space without U+001C to U+001F, which the tokenizer takes for text.
 _WORD = re.compile(r"[^\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATOR = re.compile(r"[\x1c-\x1f]")
