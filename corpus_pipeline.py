@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the stage before kept.
+Every stage but the last returns the columns of its input, whatever they are called.  Null
+and empty texts are clean; all of them are copies of one empty text, of which one stays.
+Rows without an id are handled like others, and an empty table gives an empty result.
 ``run`` writes each stage's result to the shared checkpoint folder and reads it again, so
 a lost executor never sends the job back past the last finished stage.
 """
@@ -29,10 +32,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """One document of each group of equal texts: the one with the smallest id."""
     kept = exact_duplicates(docs).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
-    rows = docs.withColumn("_sha", F.sha2(normalised("text"), 256))
-    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.col("_sha") == F.col("_kept")), "left_semi") \
-        .dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    digest = "_".join(["digest", *docs.columns])        # no column is called so
+    rows = docs.withColumn(digest, F.sha2(normalised("text"), 256))
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows[digest] == kept["_kept"]), "left_semi") \
+        .dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
