@@ -28,7 +28,7 @@ def text(seed: int, n: int = 60) -> str:
 def rows() -> list[tuple]:
     found = [(i, text(i) + (f" {INSULTS[i % 3]}" * 3 if i % 4 == 0 else "")) for i in range(400)]
     found += [(1000, text(1).upper()), (1001, text(2) + " more"), (1002, None), (1003, ""), (1004, " \n"),
-              (1005, text(3, 20_000)), (1006, "write to ann@mail.example or 10.0.0.1 " + text(5)),
+              (1005, text(3, 20_000)), (1006, "write to ann@mail.example or 10.0.0.1 " + text(500)),
               (1, text(1)), (None, text(7)), (None, None), (1007, "short")]
     return [(i, t, None if n % 7 == 0 else "en", None if n % 5 == 0 else f"s{n % 3}", len(t or ""), n, "clash", "clash",
              False, n, None) for n, (i, t) in enumerate(found)]
