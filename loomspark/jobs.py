@@ -66,6 +66,9 @@ JOBS: dict[str, Job] = {
     "analyze_activity_stream": stream_jobs.analyze_activity_stream,
     "running_count_changelog": activity.running_count_changelog,
     "sessionize_activity": usage.sessionize_activity,
+    "activity_by_segment": usage.activity_by_segment,
+    "linked_accounts": usage.linked_accounts,
+    "hourly_activity_stream": stream_jobs.hourly_activity_stream,
     "activity_retention": usage.activity_retention,
     "paying_account_activity": usage.paying_account_activity,
     "monthly_revenue_movement": revenue.monthly_revenue_movement,

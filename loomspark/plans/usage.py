@@ -1,10 +1,15 @@
-"""How accounts use the service: sessions, monthly cohorts, and paying accounts going quiet."""
+"""How accounts use the service: sessions, monthly cohorts, segments, accounts that belong
+together, and paying accounts going quiet."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomspark.functions import json_codec as J
+from loomspark.operators.linked import linked_groups
 from loomspark.plans import decoded_sql as D
 from loomspark.plans import inputs as I
 from loomspark.plans import tables
@@ -89,6 +94,40 @@ def paying_account_activity(spark: SparkSession, tables_dir: str, day: str = ACT
         F.coalesce("earlier", none).alias("earlier_events"), "last_event")
 
 
+def activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched events and their accounts by country, product and event type, with all subtotals.
+
+    Names are compared without outer spaces and with A-Z in lower case.  Records are first
+    counted per segment and account, so subtotals are formed from those counts alone.
+    """
+    plain = lambda c: F.translate(F.trim(c), ascii_uppercase, ascii_lowercase)
+    raw = I.topic(spark, tables_dir, I.ENRICHED_TOPIC).select("value")
+    segments = ["country", "product", "eventTypeName"]
+    counted = J.decode_lenient(raw, J.ENRICHED_EVENT).select(
+        plain(F.coalesce("country", F.lit(""))).alias("country"), plain(F.col("product")).alias("product"),
+        plain(F.col("eventTypeName")).alias("eventTypeName"), "accountID") \
+        .groupBy(*segments, "accountID").agg(F.count("*").alias("n"))
+    return counted.cube(*segments).agg(F.sum("n").alias("events"), F.count_distinct("accountID").alias("accounts"))
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that belong together because subscriptions moved between them.
+
+    A subscription links its accounts to the smallest of them, so one that moved often
+    gives no more links than it has accounts.
+    """
+    named = I.decoded(spark, tables_dir, I.SUBSCRIPTION_TOPIC).select("id", "accountID").distinct().checkpoint()
+    owners = named.groupBy("id").agg(F.min("accountID").alias("first"))
+    groups = linked_groups(named.join(owners, "id").select("accountID", "first"), "accountID", "first")
+    grouped = named.select("accountID").distinct().join(groups.withColumnRenamed("id", "accountID"), "accountID", "left") \
+        .select("accountID", F.coalesce("group_id", "accountID").alias("group_id")).checkpoint()
+    # All accounts of a subscription lie in one group, so its smallest one stands for it.
+    held = owners.groupBy(F.col("first").alias("accountID")).agg(F.count("*").alias("n"))
+    sizes = grouped.join(held, "accountID", "left").groupBy("group_id").agg(
+        F.count("*").alias("group_accounts"), F.coalesce(F.sum("n"), F.lit(0)).alias("group_subscriptions"))
+    return grouped.join(sizes, "group_id").select("accountID", "group_id", "group_accounts", "group_subscriptions")
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 SESSIONIZE_ACTIVITY_SQL = D.with_ctes(D.EVENTS) + """, marked AS (
@@ -121,3 +160,26 @@ SELECT p.accountID, p.mrr,
        count(*) FILTER (e.eventTime >= TIMESTAMP '2024-04-06' AND e.eventTime < TIMESTAMP '2024-05-04'),
        max(e.eventTime) FILTER (e.eventTime < TIMESTAMP '2024-06-01')
 FROM paying p LEFT JOIN events_decoded e ON e.accountID = p.accountID GROUP BY p.accountID, p.mrr"""
+
+
+ACTIVITY_BY_SEGMENT_SQL = D.with_ctes(D.ENRICHED_EVENTS) + f"""
+SELECT country, product, eventTypeName, count(*) AS events, count(DISTINCT accountID) AS accounts
+FROM (SELECT translate(trim(coalesce(CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END, ''),
+                            ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS country,
+             translate(trim(value->>'$.product', ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS product,
+             translate(trim(value->>'$.eventTypeName', ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS eventTypeName,
+             CAST(json_extract(value, '$.accountID') AS INT) AS accountID
+      FROM enriched_decoded)
+GROUP BY CUBE (country, product, eventTypeName) HAVING count(*) > 0"""
+
+HOURLY_ACTIVITY_SQL = D.with_ctes(D.EVENTS) + """
+SELECT date_trunc('hour', eventTime) AS hour, eventTypeID, count(*) AS events, count(DISTINCT accountID) AS accounts
+FROM events_decoded GROUP BY ALL"""
+
+LINKED_ACCOUNTS_SQL = D.with_ctes(D.SUBSCRIPTIONS).replace("WITH", "WITH RECURSIVE", 1) + """,
+links AS (SELECT DISTINCT a.accountID AS a, b.accountID AS b FROM subscriptions a JOIN subscriptions b ON a.id = b.id),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+grouped AS (SELECT a AS accountID, min(b) AS group_id FROM reached GROUP BY a)
+SELECT g.accountID, g.group_id, s.accounts AS group_accounts, s.subscriptions AS group_subscriptions
+FROM grouped g JOIN (SELECT group_id, count(DISTINCT accountID) AS accounts, count(DISTINCT id) AS subscriptions
+                     FROM grouped JOIN subscriptions USING (accountID) GROUP BY group_id) s ON s.group_id = g.group_id"""

@@ -233,6 +233,14 @@ def analyze_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.read_counts(spark, f"{run}/counts")
 
 
+def hourly_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and accounts per hour and event type, kept current by a stream."""
+    run = new_run_dir(spark, "hourly_activity_stream")
+    events = SC.hourly_events(I.topic_stream(spark, tables_dir, I.EVENT_TOPIC))
+    run_to_end(SC.start_count_stream(events, f"{run}/counts", f"{run}/checkpoint", keys=SC.HOURLY_KEYS))
+    return SC.read_hourly_activity(spark, f"{run}/counts")
+
+
 def activity_counts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrichment stream into an enriched topic, then a counting stream over it."""
     run = new_run_dir(spark, "activity_counts_end_to_end")

@@ -111,3 +111,11 @@ def test_spread_is_bounded_per_split(spark):
     assert spread_df.rdd.getNumPartitions() == MAX_SPREAD_PER_SPLIT
     many = spark.range(1000).repartition(16)
     assert spread(many, min_partitions=8).rdd.getNumPartitions() == 16
+
+
+def test_linked_groups_follow_long_chains(spark):
+    from loomspark.operators.linked import linked_groups
+    links = [(i, i + 3) for i in range(0, 300)] + [(5000, i) for i in range(4000, 4100)] + [(7, 7)]
+    got = linked_groups(spark.createDataFrame(links, "x int, y int"), "x", "y").collect()
+    want = {(i, i % 3) for i in range(3, 303)} | {(i, 4000) for i in [*range(4001, 4100), 5000]}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)

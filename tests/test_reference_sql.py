@@ -47,6 +47,9 @@ CASES = [
     (backfill.enrich_events_from_csv, backfill.ENRICH_EVENTS_FROM_CSV_SQL),
     (backfill.backfill_topics, backfill.BACKFILL_TOPICS_SQL),
     (usage.sessionize_activity, usage.SESSIONIZE_ACTIVITY_SQL),
+    (usage.activity_by_segment, usage.ACTIVITY_BY_SEGMENT_SQL),
+    (usage.linked_accounts, usage.LINKED_ACCOUNTS_SQL),
+    (jobs.hourly_activity_stream, usage.HOURLY_ACTIVITY_SQL),
     (usage.activity_retention, usage.ACTIVITY_RETENTION_SQL),
     (usage.paying_account_activity, usage.PAYING_ACCOUNT_ACTIVITY_SQL),
     (revenue.monthly_revenue_movement, revenue.MONTHLY_REVENUE_MOVEMENT_SQL),
