@@ -110,8 +110,10 @@ class Aligner:
                     own, other = a[i:x + 1], b[j:y + 1]
                     shown.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
                     links += len(own) * len(other)
-                    other = Counter(other).items()
-                    for k, n in Counter(own).items():
+                    # In a long group the same ids often repeat.
+                    few = len(own) * len(other) <= 64
+                    other = [(m, 1) for m in other] if few else Counter(other).items()
+                    for k, n in ((k, 1) for k in own) if few else Counter(own).items():
                         for m, times in other:
                             pair = k << 32 | m
                             pairs[pair] = pairs.get(pair, 0) + n * times
