@@ -8,10 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_same_rows, sf_dir
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
-from loomspark.plans import enrichment, inputs, replay, tables
+from loomspark.plans import enrichment, inputs, replay, tables, usage
 from loomspark.schemas import ACCOUNT_COLUMNS
 from loomspark.sources.lake import write_lake_stream
 from loomspark.sources.topics import land_topic, read_topic_stream
@@ -140,6 +140,17 @@ def test_count_stream_restart_does_not_double_count(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_hourly_activity_takes_late_events_after_a_restart(spark, scratch):
+    """The second run brings events of hours that the first one has already counted."""
+    events = inputs.topic(spark, sf_dir("0.001"), "event_topic")
+    src, counts, ck = (os.path.join(scratch, x) for x in ("src", "counts", "ck"))
+    for rest in (0, 1):
+        land_topic(events.where(F.col("log_offset") % 2 == rest), src, records_per_file=400)
+        stream = SC.hourly_events(read_topic_stream(spark, src, max_files_per_batch=1))
+        run_to_end(SC.start_count_stream(stream, counts, ck, keys=SC.HOURLY_KEYS, compact_every=2))
+    assert_same_rows(SC.read_hourly_activity(spark, counts), usage.HOURLY_ACTIVITY_SQL, sf_dir("0.001"))
+
+
 @pytest.mark.parametrize("fn", [jobs.read_keyed_stream, jobs.rekey_subscriptions_stream])
 def test_stream_jobs_keep_every_record(spark, fn):
     folder = sf_dir("0.001")
