@@ -22,7 +22,7 @@ from loomspark.llm.licenses import license_notices
 from loomspark.llm.manifest import prove_documents, text_of
 from loomspark.llm.near_dedup import near_duplicates
 from loomspark.llm.ppm import language_scores
-from loomspark.llm.segmentations import sample_segmentations
+from loomspark.llm.segmentations import decode_segmentations, sample_segmentations
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -114,8 +114,11 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct random segmentations of every document into subword pieces."""
-    return sample_segmentations(documents(spark, tables_dir), tokenizer_path(PIECE_MODEL))
+    """Two distinct random segmentations of every document into subword pieces, and the digest of
+    the text that each decodes to."""
+    model = tokenizer_path(PIECE_MODEL)
+    samples = decode_segmentations(sample_segmentations(documents(spark, tables_dir), model), model)
+    return samples.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

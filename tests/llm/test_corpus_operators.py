@@ -5,6 +5,7 @@ All texts, personal data and insults here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from collections import Counter
@@ -329,19 +330,56 @@ def test_segmentations_round_trip(odd, none):
     assert samples.groupBy("doc_id", "ids").count().where("count > 1").count() == 0
     assert samples.where("doc_id = 5").count() == 1 and samples.where("doc_id = 1").count() == 2
     assert sample_segmentations(none, model).count() == 0
+    assert decode_segmentations(samples.limit(1).selectExpr("doc_id", "cast(null as array<int>) ids"), model) \
+        .first().text is None
 
 
-def test_segmentations_follow_their_probabilities():
+def every_segmentation(pieces: Pieces, word: str) -> dict[tuple, float]:
+    """All ways to cut a word with their probabilities, by plain recursion over the model's pieces."""
+    model = pieces.model
+    score = {model.id_to_piece(i): (i, 1 / (2 - model.get_score(i))) for i in range(model.get_piece_size())
+             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+
+    def cuts(rest: str) -> list[tuple[tuple, float]]:
+        if not rest:
+            return [((), 1.0)]
+        return [((score[rest[:n]][0], *ids), score[rest[:n]][1] * p) for n in range(1, len(rest) + 1)
+                if rest[:n] in score for ids, p in cuts(rest[n:])]
+
+    found = cuts("▁" + word.replace(" ", "▁"))
+    total = sum(p for _, p in found)
+    return {ids: p / total for ids, p in found}
+
+
+@pytest.mark.parametrize("text", ["the", "a cat"])
+def test_segmentations_follow_their_probabilities(text):
+    pieces = Pieces(tokenizer("piece_bpe_32k.model"))
+    chance, n = every_segmentation(pieces, text), 20_000
+    samples = pieces.sample([text] * n, 2, np.random.default_rng(3).integers(0, 2**63, n))
+    drawn = Counter(tuple(tuple(ids.tolist()) for ids, _, _ in found) for found in samples)
+    assert all(a != b for a, b in drawn)
+    # The second is drawn from what the first leaves, by the same probabilities.
+    for a, b in itertools.permutations(chance, 2):
+        assert abs(drawn[a, b] / n - chance[a] * chance[b] / (1 - chance[a])) < 0.015
+    for found in samples[:100]:
+        assert all(np.isclose(log_p, np.log(chance[tuple(ids.tolist())])) for ids, log_p, _ in found)
+    # Weighted by their inclusion scores, samples stand for all segmentations without bias.
+    for a in chance:
+        weighted = [np.exp(log_p - inclusion) for found in samples for ids, log_p, inclusion in found
+                    if tuple(ids.tolist()) == a]
+        assert abs(sum(weighted) / n - chance[a]) < 0.015
+
+
+def test_segmentations_depend_on_the_key_alone():
     pieces = Pieces(tokenizer("piece_bpe_32k.model"))
-    drawn: dict[tuple, int] = {}
-    chance: dict[tuple, float] = {}
-    for seed in range(4000):
-        samples = pieces.sample("the", 2, seed)
-        assert len({tuple(ids) for ids, _, _ in samples}) == 2
-        ids, log_p, _ = samples[0]
-        drawn[tuple(ids)] = drawn.get(tuple(ids), 0) + 1
-        chance[tuple(ids)] = np.exp(log_p)
-    assert all(abs(n / 4000 - chance[k]) < 0.04 for k, n in drawn.items())
+    texts = ["the first text", "", "naïve 漢字 \U0001F600\n\tlines", "x" * 3000, " ".join(words(5, 400))]
+    keys = np.arange(5, dtype=np.int64) - 2
+    plain = lambda found: [(ids.tolist(), round(log_p, 6), round(inclusion, 6)) for ids, log_p, inclusion in found]
+    together = pieces.sample(texts, 4, keys)
+    for i, text in enumerate(texts):
+        assert plain(pieces.sample([text], 4, keys[i:i + 1])[0]) == plain(together[i])
+        assert all(pieces.model.decode(ids.tolist()) == text for ids, _, _ in together[i])
+        assert len({tuple(ids.tolist()) for ids, _, _ in together[i]}) == (4 if text else 1)
 
 
 def test_fingerprints(odd, none):

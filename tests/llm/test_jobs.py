@@ -90,3 +90,9 @@ def test_folds_thresholds_and_digests(spark, tables):
     proofs = queries.verify_documents(spark, tables).collect()
     # Only one text has a line feed to lose.
     assert {r.doc_id for r in proofs if not r.verified} == {i for i in [1004] if crc32(str(i).encode()) % 2 == 0}
+
+
+def test_segmentations_decode_to_their_texts(spark, tables):
+    digests = {(r.doc_id, sha256((r.text or "").encode()).hexdigest()) for r in queries.documents(spark, tables).collect()}
+    found = queries.segment_documents(spark, tables).collect()
+    assert {(r.doc_id, r.text_sha256) for r in found} == digests
