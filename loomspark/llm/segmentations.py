@@ -30,7 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from loomspark.llm.text import mix
 
 SAMPLES = 2
-SLICE_CHARS = 2_000_000   # texts segmented at once; bounds the temporary arrays
+SLICE_CHARS = 1_000_000   # texts segmented at once; bounds the temporary arrays
+DECODED_ROWS = 500        # decoded at once
 _BYTE_SCORE = -12.0       # of each byte of a character that no piece covers
 _CHUNK = re.compile("▁*[^▁]+|▁+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -363,8 +364,11 @@ def decode_segmentations(samples: DataFrame, model_file: str) -> DataFrame:
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_file=model_file)
-        for batch in batches:
-            texts = [None if ids is None else model.decode(ids) for ids in batch["ids"].to_pylist()]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+        for rows in batches:
+            for i in range(0, rows.num_rows, DECODED_ROWS):
+                batch = rows.slice(i, DECODED_ROWS)
+                texts = [None if ids is None else model.decode(ids.tolist())
+                         for ids in batch["ids"].to_numpy(zero_copy_only=False)]
+                yield batch.append_column("text", pa.array(texts, pa.string()))
     samples = samples.drop("text")
     return samples.mapInArrow(decode, StructType([*samples.schema, StructField("text", StringType())]))
