@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "ingest_accounts": stream_jobs.ingest_accounts,
     "ingest_subscriptions": stream_jobs.ingest_subscriptions,
     "lake_report": stream_jobs.lake_report,
+    "erase_accounts": stream_jobs.erase_accounts,
     "join_accounts_subscriptions": stream_jobs.join_accounts_subscriptions,
     "read_topic_rate_limited": stream_jobs.read_topic_rate_limited,
     "backfill_topics": backfill.backfill_topics,

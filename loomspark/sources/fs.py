@@ -49,6 +49,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, target))
 
 
+def remove_below(spark: SparkSession, run_dir: str, name: str) -> None:
+    """Delete the folder ``name`` that a job wrote in its own run folder."""
+    fs, p = _fs(spark, f"{run_dir}/{name}")
+    if not fs.delete(p, True):
+        raise RuntimeError(f"could not delete {p}")
+
+
 def date_in_turn(spark: SparkSession, folders: list[str]) -> None:
     """Date the files of each folder after those of the folders before it, up to now."""
     start = int(time.time() * 1000) - len(folders)

@@ -9,15 +9,18 @@ is processed, and returns what the stream wrote, read back in batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
 from loomspark.plans import inputs as I
+from loomspark.plans import lookups
 from loomspark.plans import replay as R
-from loomspark.plans.lake import join_all_versions, lake_counts
+from loomspark.plans.lake import join_all_versions, lake_counts, write_without
 from loomspark.schemas import ACCOUNT_COLUMNS, SUBSCRIPTION_COLUMNS
 from loomspark.session import new_run_dir
+from loomspark.sources import fs
 from loomspark.sources.lake import add_date_partitions, read_lake, write_lake_stream
 from loomspark.sources.topics import (land_topic, read_topic_stream, topic_records,
                                       write_topic_stream)
@@ -169,6 +172,26 @@ def lake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_counts(acc, subs)
 
 
+def erase_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the accounts whose deletion was requested from both lake tables.
+
+    Every stored version of such an account goes, and every subscription record that names it.
+    The tables are written anew without these rows, and the folders ingested before, which
+    still hold them, are deleted.  Returns the proof: one row per partition that a table had,
+    ``lake_table, year, month, rows_erased, rows_kept``.
+    """
+    run = new_run_dir(spark, "erase_accounts")
+    erased = lookups.erasure_requests(spark, tables_dir).checkpoint()
+    proofs = []
+    for which, parts, account_col in (("accounts", ["year"], "id"), ("subscriptions", ["year", "month"], "accountID")):
+        lake = _ingest(spark, tables_dir, run, which, None)
+        proof = write_without(read_lake(spark, lake), f"{run}/erased/{which}", parts, account_col, erased)
+        fs.remove_below(spark, run, f"lake/{which}")
+        month = F.col("month") if "month" in parts else F.lit(None).cast("int").alias("month")
+        proofs.append(proof.select(F.lit(which).alias("lake_table"), "year", month, "rows_erased", "rows_kept"))
+    return proofs[0].unionByName(proofs[1])
+
+
 # ------------------------------------------------------------ keyed tables
 
 def _maintain(spark: SparkSession, tables_dir: str, job: str, topic: str, spec, keys, order,

@@ -56,6 +56,7 @@ CASES = [
     (revenue.subscription_history, revenue.SUBSCRIPTION_HISTORY_SQL),
     (replay.replay_in_arrival_order, replay.REPLAY_IN_ARRIVAL_ORDER_SQL),
     (jobs.lake_report, lake.LAKE_REPORT_SQL),
+    (jobs.erase_accounts, lake.ERASE_ACCOUNTS_SQL),
     (jobs.join_accounts_subscriptions, lake.JOIN_ACCOUNTS_SUBSCRIPTIONS_SQL),
     (jobs.ingest_subscriptions, codecs.INGEST_SUBSCRIPTIONS_SQL),
     (jobs.enrich_events_stream, enrichment.ENRICH_EVENTS_AS_OF_ARRIVAL_SQL),
