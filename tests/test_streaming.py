@@ -19,7 +19,7 @@ from loomspark.streaming import counts as SC
 from loomspark.streaming import enrich_stream as ES
 from loomspark.streaming import jobs
 from loomspark.streaming import tables as ST
-from loomspark.streaming.runner import batch_sizes, run_to_end
+from loomspark.streaming.runner import batch_sizes, commit_batch, run_to_end
 
 TOPICS = {ES.EVENTS: "event_topic", ES.EVENT_TYPES: "event_type_topic",
           ES.ACCOUNTS: "account_topic", ES.SUBSCRIPTIONS: "subscription_topic"}
@@ -301,3 +301,12 @@ def test_out_of_order_table_record_fails(spark, scratch):
     with pytest.raises(Exception) as info:
         run_to_end(ES.start_enrichment_stream(_streams(spark, landing), out, ck))
     assert "arrival order" in str(info.value)
+
+
+def test_enrichment_state_is_read_in_one_scan(spark, scratch):
+    schema = "id int, channel string"
+    for i in range(4):
+        commit_batch(spark.createDataFrame([(i, "web")], schema), os.path.join(scratch, ES.ACCOUNTS, f"batch_id={i}"))
+    state = ES.EnrichBatch("unused", scratch)._state(spark, ES.ACCOUNTS, 3, spark.createDataFrame([], schema).schema)
+    assert "Union" not in state._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.id for r in state.collect()) == [0, 1, 2]
