@@ -119,3 +119,14 @@ def test_linked_groups_follow_long_chains(spark):
     got = linked_groups(spark.createDataFrame(links, "x int, y int"), "x", "y").collect()
     want = {(i, i % 3) for i in range(3, 303)} | {(i, 4000) for i in [*range(4001, 4100), 5000]}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_lookup_without_hot_keys_joins_nothing(spark):
+    import datetime as dt
+    from loomspark.operators.asof import VersionTable, as_of_by_key
+    columns = "id int, t timestamp, partition_id int, log_offset long"
+    rows = [(i, dt.datetime(2024, 3, 1, 0, 0, i), 0, i) for i in range(3)]
+    probe, versions = (spark.createDataFrame(rows, columns) for _ in range(2))
+    seen = as_of_by_key(probe, "t", ["id"], [VersionTable("_v", versions, "t", ["log_offset"])])
+    assert "Join" not in seen._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.id, r._v.log_offset) for r in seen.orderBy("id").collect()] == [(i, i) for i in range(3)]
