@@ -9,7 +9,7 @@ from loomspark.plans import tables
 
 
 def test_every_job_is_listed():
-    assert len(JOBS) == 56 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 57 and all(callable(f) for f in JOBS.values())
 
 
 def test_cli_writes_result(spark, scratch):

@@ -19,6 +19,7 @@ from loomspark.streaming import counts as SC
 from loomspark.streaming import enrich_stream as ES
 from loomspark.streaming import jobs
 from loomspark.streaming import tables as ST
+from loomspark.streaming.layers import publish_layer, read_layers
 from loomspark.streaming.runner import batch_sizes, commit_batch, run_to_end
 
 TOPICS = {ES.EVENTS: "event_topic", ES.EVENT_TYPES: "event_type_topic",
@@ -310,3 +311,16 @@ def test_enrichment_state_is_read_in_one_scan(spark, scratch):
     state = ES.EnrichBatch("unused", scratch)._state(spark, ES.ACCOUNTS, 3, spark.createDataFrame([], schema).schema)
     assert "Union" not in state._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r.id for r in state.collect()) == [0, 1, 2]
+
+
+def test_state_is_read_in_one_scan(spark, scratch):
+    """The plan over many layers is as small as over one, and the newest row of a key wins."""
+    path = os.path.join(scratch, "table")
+    for i in range(12):
+        rows = spark.createDataFrame([(0, i), (i, i)] if i else [(0, 0)], "k int, v int")
+        publish_layer(rows, path, i, ["k"], ["k", "v"], compact_every=5)
+    table = read_layers(spark, path, ["k"], ["k", "v"], before=9)
+    assert "Union" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, table.collect())) == [(0, 8), *((i, i) for i in range(1, 9))]
+    few = read_layers(spark, path, ["k"], ["k", "v"], among=spark.createDataFrame([(0,), (11,)], "k int"))
+    assert sorted(map(tuple, few.collect())) == [(0, 11), (11, 11)]
