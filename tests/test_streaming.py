@@ -326,7 +326,7 @@ def test_state_is_read_in_one_scan(spark, scratch):
     assert sorted(map(tuple, few.collect())) == [(0, 11), (11, 11)]
 
 
-@pytest.mark.parametrize("which, parts", [("accounts", ["year"])])
+@pytest.mark.parametrize("which, parts", [("accounts", ["year"]), ("subscriptions", ["year", "month"])])
 def test_small_batches_are_gathered_before_the_lake(spark, scratch, which, parts):
     """Two runs, the second with more input: one file per partition each, no row lost or repeated."""
     topic = inputs.topic(spark, sf_dir("0.001"), "account_topic" if which == "accounts" else "subscription_topic")
