@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, sf_dir
+from helpers import topic_rows, write_tables
 from loomspark.functions import json_codec as J
 from loomspark.operators import latest as L
 from loomspark.plans import enrichment, inputs, replay, tables, usage
@@ -20,7 +21,7 @@ from loomspark.streaming import enrich_stream as ES
 from loomspark.streaming import jobs
 from loomspark.streaming import tables as ST
 from loomspark.streaming.layers import publish_layer, read_layers
-from loomspark.streaming.runner import batch_sizes, commit_batch, run_to_end
+from loomspark.streaming.runner import batch_sizes, commit_batch, run_all_to_end, run_to_end
 
 TOPICS = {ES.EVENTS: "event_topic", ES.EVENT_TYPES: "event_type_topic",
           ES.ACCOUNTS: "account_topic", ES.SUBSCRIPTIONS: "subscription_topic"}
@@ -341,3 +342,28 @@ def test_small_batches_are_gathered_before_the_lake(spark, scratch, which, parts
     want = jobs._lake_rows(topic, which)
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("job, topic", [(jobs.ingest_subscriptions, "subscription_topic")])
+def test_bounded_replay_is_shared_among_streams(spark, scratch, monkeypatch, job, topic):
+    """Twelve batches of two records are not left to one stream, and no record is lost or repeated."""
+    rows = topic_rows([{"id": i, "accountID": i, "product": "p", "startDate": 0, "endDate": 0, "billPeriodMonths": 1}
+                       for i in range(24)], "id")
+    run = os.path.join(scratch, "run")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: run)
+    got = job(spark, write_tables(spark, scratch, {topic: rows}), records_per_batch=2)
+    value = F.col("id") if "id" in got.columns else F.get_json_object("value", "$.id").cast("int")
+    assert sorted(r[0] for r in got.select(value).collect()) == list(range(24))
+    logs = [[n for n in names if n.isdigit()] for folder, _, names in os.walk(run) if folder.endswith("/commits")]
+    assert sum(map(len, logs)) >= 12 and max(map(len, logs)) <= 2
+
+
+def test_side_by_side_streams_stop_with_the_first_failure(spark, scratch):
+    def start(name, column):
+        stream = spark.readStream.format("rate").load().select(column)
+        return stream.writeStream.format("noop").option("checkpointLocation", os.path.join(scratch, name)).start()
+
+    good, bad = start("good", F.col("value")), start("bad", F.raise_error(F.lit("broken record")).alias("value"))
+    with pytest.raises(Exception, match="broken record"):
+        run_all_to_end([good, bad])
+    assert not good.isActive
