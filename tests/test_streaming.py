@@ -344,7 +344,8 @@ def test_small_batches_are_gathered_before_the_lake(spark, scratch, which, parts
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("job, topic", [(jobs.ingest_subscriptions, "subscription_topic")])
+@pytest.mark.parametrize("job, topic", [(jobs.ingest_subscriptions, "subscription_topic"),
+                                        (jobs.read_topic_rate_limited, "account_topic")])
 def test_bounded_replay_is_shared_among_streams(spark, scratch, monkeypatch, job, topic):
     """Twelve batches of two records are not left to one stream, and no record is lost or repeated."""
     rows = topic_rows([{"id": i, "accountID": i, "product": "p", "startDate": 0, "endDate": 0, "billPeriodMonths": 1}
