@@ -12,6 +12,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loomspark.llm import licenses, pii, toxicity
@@ -20,7 +21,7 @@ from loomspark.llm.exact_dedup import exact_duplicates
 from loomspark.llm.fingerprints import compare_with_edits
 from loomspark.llm.near_dedup import near_duplicates
 from loomspark.llm.packing import pack
-from loomspark.llm.ppm import language_scores, string_chances
+from loomspark.llm.ppm import ORDER, _indexer, language_scores, string_chances
 from loomspark.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
 from loomspark.llm.sharding import stratified_shards
 from loomspark.llm.tokens import WordEncoder
@@ -279,6 +280,17 @@ def test_rare_strings_of_a_large_corpus_count(spark):
     assert score[202] < score[201] - 3
 
 
+def test_texts_share_their_questions_to_the_language_models():
+    # What 12 MB of texts have in common is looked up once, not once for every few of them.
+    rows = pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(range(1200), pa.int64()), "text": ["common words " * 770] * 1200,
+        "held_out": [i % 2 == 0 for i in range(1200)], "part": pa.array([3] * 1200, pa.int32())})
+    block, = _indexer(ORDER)(iter([rows, rows.slice(0, 0)]))
+    assert block["block"].to_pylist() == [3 * 2**20] and block["ends"].to_pylist() == [600]
+    assert block["n"].to_pylist() == [[600 * 770] * 2]
+    assert sum(block["times"][0].as_py()) == 600 * 770 * 13
+
+
 def test_language_scores_odd_rows(odd, none):
     rows = odd.selectExpr("*", "doc_id % 5 = 0 as held_out")
     got = language_scores(rows, "held_out").collect()
