@@ -238,6 +238,21 @@ def test_lexicon_folds_and_excuses():
     assert lexicon.score(3.0, 100) > lexicon.score(3.0, 100_000) > 0 == lexicon.score(0, 0)
 
 
+def test_learning_takes_one_python_process_a_task(spark, monkeypatch):
+    inputs, frame = [], type(spark.range(0))
+    plain = frame.mapInArrow
+
+    def noted(self, *args):
+        inputs.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return plain(self, *args)
+
+    monkeypatch.setattr(frame, "mapInArrow", noted)
+    rows = spark.createDataFrame([(i, "you are a " + ("blorf" if i % 2 else "friend"), i % 2) for i in range(100)],
+                                 "doc_id long, text string, toxic int")     # made-up insults
+    toxicity.learn_lexicon(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert len(inputs) > 2 and not any("MapInArrow" in plan for plan in inputs)
+
+
 def test_toxicity_learns_from_labels(spark, odd, none):
     draw = random.Random(3)
     rows = []
