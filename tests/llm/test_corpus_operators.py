@@ -176,6 +176,25 @@ def test_words_split_where_the_tokenizer_splits():
             whole.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_share_their_parts():
+    encoder = WordEncoder(tokenizer("word_bpe_49k.json"))
+    encoder.encode(["Maße, MAßE. maße! (maße)\tMaße", None])
+    assert set(encoder._known) == {"maße", ",", ".", "!", "(", ")"}
+
+
+def test_parts_are_put_together_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+    path = tokenizer("word_bpe_49k.json")
+    whole, encoder, draw = Tokenizer.from_file(path), WordEncoder(path), random.Random(3)
+    # Made-up texts of characters that are cut or folded in different ways.
+    signs = [*"abZÀéÉßÿ×÷ªµ²½90.,!?_'", "'s", "'LL", "İ", "ſ", "Σ", "\u0301", "中", "\x01", "\x7f", "<|endoftext|>",
+             *" \t\n\r\x0b\x1c\x85\xa0\u3000", " ", " "]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == \
+            whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def sources_by_sequence(spark, docs: dict[str, int]):
     """Tokens by sequence and source, of so many documents of 1,000 words per source."""
     rows = [(i, "the " * 1000, source) for i, source in enumerate(s for s, n in docs.items() for _ in range(n))]
