op1_near_duplicates: search only texts that share a band key with another

Symptom: grouping near duplicates wrote and read six to seven times its input in shuffles.
Evidence: over 0.51 GB, all texts were shuffled twice (1,126 MB), every band key of every text was joined and counted again to find groups left apart (629 MB), and 681 MB of shingle sets went into the last search, many for pairs that had been compared before.
Fix: the sorted pass over band keys keeps only rows whose key another row has too. Texts are reduced to those rows once, both comparisons work on what is left, and two rows alone in a key are not searched again after their comparison.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 720 -> 581 s, shuffle 4.31 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 4670 -> 3130 s, shuffle 44.40 -> 19.36 GB, spill 2.34 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 846 -> 204 MB; with hot keys, at 0.6 GB of input CPU 1006 -> 942 s, shuffle 2.22 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 201 -> 137 MB.

@@ -6,12 +6,13 @@ full shingle sets and union-find.
 2. Signatures are cut into 32 bands of 4 ranks.  Two sets of similarity 0.75 share
    no band with probability 5e-6.
 3. Rows with one band key are sorted by id over as many tasks as it takes, and each
-   is paired with the one before it.  Pairs are compared on full sets.
+   is paired with the one before it.  Only rows that share a key go on, and only
+   their texts are kept.  Pairs are compared on full sets.
 4. What these links leave apart is searched exactly: in each band key whose rows
    still lie in several groups, the rows outside its largest group meet all its
-   rows, in blocks.  Full sets travel with the rows: sketches discard unlike pairs
-   inside the task, the rest are compared there, and only links that join two groups
-   come out.
+   rows, in blocks.  Two rows alone in a key were a pair already.  Full sets travel
+   with the rows: sketches discard unlike pairs inside the task, the rest are compared
+   there, and only links that join two groups come out.
 
 So neither copies nor near misses turn into all pairs, and a hot band key never
 lands in one task.
@@ -55,15 +56,27 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "sketch": [m.tobytes() if ok else None for m, ok in zip(marks, some)]})
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs each row with the row before it when both have the same band key."""
-    last = pd.DataFrame({"key": [], "doc_id": []}, dtype="int64")
+def _crowded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows whose band key another row has too, each with the id before it in that key.
+
+    Input is sorted by key.  The first and the last row always stay, as their keys may go
+    on in other partitions.
+    """
+    last, shares = None, True
     for batch in batches:
-        rows = pd.concat([last, batch])
-        key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-        same = (key[1:] == key[:-1]) & (doc[1:] != doc[:-1])
-        yield pd.DataFrame({"a": doc[:-1][same], "b": doc[1:][same]})
-        last = rows.tail(1)
+        if not len(batch):
+            continue
+        rows = pd.concat([last, batch.assign(before=NO_ID)])
+        key, doc, before = (rows[c].to_numpy(copy=True) for c in ("key", "doc_id", "before"))
+        same = key[1:] == key[:-1]
+        new = same & (doc[1:] != doc[:-1])
+        before[1:][new] = doc[:-1][new]
+        rows["before"] = before
+        kept = np.append(shares, same)
+        yield rows[:-1][kept[:-1] | same]
+        last, shares = rows.tail(1), kept[-1]
+    if last is not None:
+        yield last
 
 
 def _verifier(percent: int):
@@ -160,19 +173,25 @@ def _across(percent: int):
     return search
 
 
-def _left_apart(classes: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between rows that share a band key and lie in different groups."""
-    known = classes.join(groups, classes.first_id == groups.id, "left") \
-        .select(F.explode("bands").alias("key"), "set_key", F.col("first_id").alias("doc_id"),
-                "n_shingles", F.coalesce("component", "first_id").alias("component"))
-    counted = known.groupBy("key", "component") \
-        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+def _left_apart(crowded: DataFrame, classes: DataFrame, groups: DataFrame, texts: DataFrame,
+                percent: int) -> DataFrame:
+    """Links between rows that share a band key and lie in different groups.
+
+    Where a key has two rows and they were neighbours, they have been compared already.
+    """
+    known = crowded.join(classes.select("class", "n_shingles"), "class") \
+        .join(groups, crowded.doc_id == groups.id, "left") \
+        .select("key", "class", "doc_id", "n_shingles", "before",
+                F.coalesce("component", "doc_id").alias("component"))
+    counted = known.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
+        F.count("before").alias("compared"))
     blocks = lambda n, shingles: F.ceil(
         F.greatest(n / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
     spread = counted.groupBy("key").agg(
-        F.sum("n").alias("rows"), F.sum("shingles").alias("all"),
+        F.sum("n").alias("rows"), F.sum("shingles").alias("all"), F.sum("compared").alias("compared"),
         F.max(F.struct("n", "component", "shingles")).alias("largest")) \
-        .where("rows > largest.n") \
+        .where("rows > largest.n AND NOT (rows = 2 AND compared = 1)") \
         .select("key", F.col("largest.component").alias("main"),
                 blocks(F.col("rows"), F.col("all")).alias("row_blocks"),
                 blocks(F.col("rows") - F.col("largest.n"),
@@ -182,7 +201,7 @@ def _left_apart(classes: DataFrame, groups: DataFrame, texts: DataFrame, percent
     sets = texts.join(wanted, "doc_id", "left_semi").select("text") \
         .mapInPandas(_sets, "set_key binary, shingles binary") \
         .groupBy("set_key").agg(F.any_value("shingles").alias("shingles"))
-    full = rows.join(sets.join(classes.select("set_key", "sketch"), "set_key"), "set_key")
+    full = rows.join(sets.join(classes.select("set_key", "sketch", "class"), "set_key"), "class")
     spot = F.xxhash64("doc_id")
     is_rest = F.col("component") != F.col("main")
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
@@ -220,14 +239,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = signed.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID)) \
         .groupBy("set_key").agg(
             F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
-            F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")).checkpoint()
-    banded = classes.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("key"))
+            F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")) \
+        .withColumn("class", F.monotonically_increasing_id()).checkpoint()
+    banded = classes.select(F.explode("bands").alias("key"), F.col("first_id").alias("doc_id"), "class")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = banded.repartitionByRange(n, "key", "doc_id").sortWithinPartitions("key", "doc_id") \
-        .mapInPandas(_neighbours, "a long, b long").distinct().checkpoint()
+    crowded = banded.repartitionByRange(n, "key", "doc_id").sortWithinPartitions("key", "doc_id") \
+        .mapInPandas(_crowded, "key long, doc_id long, class long, before long") \
+        .withColumn("before", F.nullif("before", F.lit(NO_ID))).checkpoint()
+    near = crowded.where("before IS NOT NULL") \
+        .select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # All comparisons are between texts that share a band key with another.
+    texts = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
     links = verified(near, texts, percent).checkpoint()
     groups = connected_components(links)
-    more = _left_apart(classes, groups, texts, percent)
+    more = _left_apart(crowded, classes, groups, texts, percent)
     # Each id linked to its group's smallest stands for all links found before.
     known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
     groups = connected_components(known.unionByName(more))

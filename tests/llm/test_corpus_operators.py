@@ -12,10 +12,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from loomspark.llm import licenses, pii, toxicity
+from loomspark.llm import licenses, near_dedup, pii, toxicity
 from loomspark.llm.components import connected_components
 from loomspark.llm.exact_dedup import exact_duplicates
 from loomspark.llm.fingerprints import compare_with_edits
@@ -96,6 +97,25 @@ def test_near_duplicates_odd_rows(odd, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_repeated_ids_with_other_texts(spark):
+    a, b = words(3, 60), words(4, 60)
+    rows = [(1, a), (1, b), (2, [*b[:30], "changed", *b[31:]]), (3, a), (4, words(5, 60)), (4, a)]
+    got = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got.collect()) == \
+        [(1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 1, False), (4, 4, True)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 8])
+def test_only_rows_that_share_a_band_key_go_on(size):
+    keys = [1, 2, 3, 3, 3, 4, 5, 5, 6, 7]
+    rows = pd.DataFrame({"key": keys, "doc_id": range(10, 20), "class": range(10)})
+    got = pd.concat(near_dedup._crowded(rows[i:i + size] for i in range(0, len(rows), size)))
+    # The first and the last row may share their keys with rows of other partitions.
+    assert got[["doc_id", "before"]].values.tolist() == [
+        [10, near_dedup.NO_ID], [12, near_dedup.NO_ID], [13, 12], [14, 13], [16, near_dedup.NO_ID], [17, 16],
+        [19, near_dedup.NO_ID]]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 3) for i in range(600)], "a long, b long")
     assert {(r.id, r.component) for r in connected_components(links).collect()} == \
