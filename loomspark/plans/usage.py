activity_by_segment: count accounts of all subtotals after one shuffle by account

Symptom: the report wrote and read three times its input in shuffles.
Evidence: counting distinct accounts sent every counted row out eight times, once for each subtotal: 56 of the 69 MB shuffled over 0.02 GB.
Fix: counted rows are dealt out once by account. There, three sort orders mark the first row that an account has in each subtotal, and subtotals add up those marks like events.
Effect: at 1 GB of input CPU 323 -> 321 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 310 -> 260 MB; at 6 GB of input CPU 1743 -> 1026 s, shuffle 2.21 -> 1.05 GB, spill 1.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 72 -> 36 s, peak JVM execution memory of a task 1120 -> 1007 MB; with hot keys, at 1 GB of input CPU 339 -> 314 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 310 -> 260 MB.

@@ -3,6 +3,7 @@ together, and paying accounts going quiet."""
 
 from __future__ import annotations
 
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -98,7 +99,9 @@ def activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events and their accounts by country, product and event type, with all subtotals.
 
     Names are compared without outer spaces and with A-Z in lower case.  Records are first
-    counted per segment and account, so subtotals are formed from those counts alone.
+    counted per segment and account.  An account then counts in each subtotal with the first
+    of its rows there, so accounts add up like events, and rows needn't be sent out once for
+    each subtotal.  However many events an account has, only its segments are sorted.
     """
     plain = lambda c: F.translate(F.trim(c), ascii_uppercase, ascii_lowercase)
     raw = I.topic(spark, tables_dir, I.ENRICHED_TOPIC).select("value")
@@ -107,7 +110,20 @@ def activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
         plain(F.coalesce("country", F.lit(""))).alias("country"), plain(F.col("product")).alias("product"),
         plain(F.col("eventTypeName")).alias("eventTypeName"), "accountID") \
         .groupBy(*segments, "accountID").agg(F.count("*").alias("n"))
-    return counted.cube(*segments).agg(F.sum("n").alias("events"), F.count_distinct("accountID").alias("accounts"))
+    first_of = lambda columns: "_".join(["first_of", *sorted(columns)])
+    rows = counted.repartition("accountID").withColumn(first_of(segments), F.lit(True))
+    # Three sort orders bring an account's rows of every subtotal together.  Names are never null here.
+    for a, b, c in (segments, segments[1:] + segments[:1], segments[2:] + segments[:2]):
+        before = F.lag(F.struct(a, b)).over(Window.partitionBy("accountID").orderBy(a, b, c))
+        differs = lambda name: ~F.col(f"before.{name}").eqNullSafe(F.col(name))
+        rows = rows.withColumn("before", before).withColumns({
+            first_of([]): F.col("before").isNull(), first_of([a]): differs(a),
+            first_of([a, b]): differs(a) | differs(b)}).drop("before")
+    # In the order of grouping_id, whose bits stand for the columns added up over.
+    levels = [[name for name, out in zip(segments, bits) if not out] for bits in product((0, 1), repeat=3)]
+    accounts = F.array(*[F.count_if(first_of(kept)) for kept in levels])
+    return rows.cube(*segments).agg(
+        F.sum("n").alias("events"), F.element_at(accounts, F.grouping_id().cast("int") + 1).alias("accounts"))
 
 
 def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

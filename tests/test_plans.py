@@ -4,7 +4,7 @@ columns a job needs, and no Python evaluation appears anywhere."""
 import pytest
 
 from conftest import sf_dir
-from loomspark.plans import activity, enrichment, lookups, tables
+from loomspark.plans import activity, enrichment, lookups, tables, usage
 
 
 def _plan(df) -> str:
@@ -41,3 +41,9 @@ def test_scan_reads_only_needed_columns(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read_schema = scan.split("ReadSchema:")[1].strip()
     assert read_schema == "struct<value:string,partition_id:int,log_offset:bigint>"
+
+
+def test_accounts_are_not_shuffled_once_for_each_subtotal(spark):
+    plan = _plan(usage.activity_by_segment(spark, sf_dir("0.001")))
+    by_subtotal = [line for line in plan.splitlines() if "Exchange" in line and "grouping_id" in line]
+    assert by_subtotal and not any("accountID" in line for line in by_subtotal)
