@@ -11,6 +11,8 @@ from loomspark.plans import inputs as I
 from loomspark.plans import tables
 from loomspark.schemas import SUBSCRIPTION_COLUMNS
 
+ROWS_PER_TASK = 100_000     # of one subscription
+
 
 def _first_month(day: str) -> Column:
     """The first first-of-month on or after a day."""
@@ -54,28 +56,35 @@ def monthly_revenue_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "contraction_mrr", "churned_mrr", "closing_mrr", "paying_accounts")
 
 
+def _with_neighbour(rows: DataFrame, number: str, step: int, column: str, name: str) -> DataFrame:
+    """Add ``column`` of the subscription's row before (``step`` -1) or after (1) each row, by ``number``.
+
+    Rows are compared in blocks of consecutive numbers.  A row at the edge of a block also
+    goes to the one where its neighbour looks for it.
+    """
+    block = lambda n: F.floor(n / ROWS_PER_TASK)
+    own = block(F.col(number))
+    in_block = Window.partitionBy("id", "block").orderBy(number)
+    return rows.withColumn("block", F.explode(F.array_distinct(F.array(own, block(F.col(number) - step))))) \
+        .withColumn(name, F.lag(column, -step).over(in_block)).where(F.col("block") == own).drop("block")
+
+
 def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every subscription with the time it was valid.
 
-    A record equal to the one before it continues that version.  Neighbours are found by
-    joining on the record's number, which spreads a subscription with very many records.
+    A record equal to the one before it continues that version.  A subscription with very
+    many records is cut into blocks of them, so no task has to hold it whole.
     """
     order = ["log_offset", "partition_id"]
     fields = [c for c in SUBSCRIPTION_COLUMNS if c != "id"]
     records = I.decoded(spark, tables_dir, I.SUBSCRIPTION_TOPIC) \
         .select("id", *order, "log_time", F.struct(*fields).alias("content"))
-    numbered = number_within(records, ["id"], order, "turn")
-    before = numbered.select("id", (F.col("turn") + 1).alias("turn"), F.col("content").alias("old"),
-                             F.lit(True).alias("follows"))
-    changed = numbered.join(before, ["id", "turn"], "left") \
-        .where(F.col("follows").isNull() | ~F.col("content").eqNullSafe(F.col("old"))) \
-        .select("id", "turn", "log_time", "content")
-    versions = number_within(changed, ["id"], ["turn"], "version")
-    after = versions.select("id", (F.col("version") - 1).alias("version"),
-                            F.col("log_time").alias("valid_to"))
-    return versions.join(after, ["id", "version"], "left").select(
-        "id", F.col("version").cast("long").alias("version"), F.col("log_time").alias("valid_from"),
-        "valid_to", "content.*")
+    numbered = number_within(records, ["id"], order, "turn", rows_per_task=ROWS_PER_TASK)
+    changed = _with_neighbour(numbered, "turn", -1, "content", "old") \
+        .where(~F.col("content").eqNullSafe(F.col("old"))).select("id", "turn", "log_time", "content")
+    versions = number_within(changed, ["id"], ["turn"], "version", rows_per_task=ROWS_PER_TASK)
+    return _with_neighbour(versions, "version", 1, "log_time", "valid_to").select(
+        "id", "version", F.col("log_time").alias("valid_from"), "valid_to", "content.*")
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

@@ -4,7 +4,7 @@ columns a job needs, and no Python evaluation appears anywhere."""
 import pytest
 
 from conftest import sf_dir
-from loomspark.plans import activity, enrichment, lookups, tables, usage
+from loomspark.plans import activity, enrichment, lookups, revenue, tables, usage
 
 
 def _plan(df) -> str:
@@ -47,3 +47,7 @@ def test_accounts_are_not_shuffled_once_for_each_subtotal(spark):
     plan = _plan(usage.activity_by_segment(spark, sf_dir("0.001")))
     by_subtotal = [line for line in plan.splitlines() if "Exchange" in line and "grouping_id" in line]
     assert by_subtotal and not any("accountID" in line for line in by_subtotal)
+
+
+def test_versions_need_no_join(spark):
+    assert "Join" not in _plan(revenue.subscription_history(spark, sf_dir("0.001")))

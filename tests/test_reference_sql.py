@@ -70,3 +70,9 @@ def test_job_matches_sql(spark, job, sql, folder):
     tables_dir = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
 
+
+@pytest.mark.parametrize("rows", [1, 2, 3])
+def test_history_of_subscriptions_with_many_records(spark, monkeypatch, rows):
+    monkeypatch.setattr(revenue, "ROWS_PER_TASK", rows)
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    assert_same_rows(revenue.subscription_history(spark, tables_dir), revenue.SUBSCRIPTION_HISTORY_SQL, tables_dir)
